@@ -1,0 +1,26 @@
+"""Join helpers that keep plans safe as tables grow."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS_CONF = "pricesheet.broadcast.maxRows"
+DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    Per-column tables (one row per sheet column) grow with the number of sheets,
+    so their size is checked, not assumed. The check stops counting at
+    ``max_rows + 1``. Past the bound the frame is returned unmarked and Spark
+    plans a shuffle join, re-planned at run time by adaptive execution.
+    The bound defaults to the session setting ``pricesheet.broadcast.maxRows``.
+    """
+    if df.isStreaming:
+        return df
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
