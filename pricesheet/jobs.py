@@ -19,9 +19,13 @@ from pricesheet.functions.headers import (
     strip_noise_words,
 )
 from pricesheet.functions.text import normalize_text, strip, title_case
+from pricesheet.operators import audit
 from pricesheet.operators import catalog as cat
+from pricesheet.operators import dimensions as dims
+from pricesheet.operators import proposals
 from pricesheet.operators import quotes as q
 from pricesheet.operators import rows as rw
+from pricesheet.operators import warehouse as wh
 from pricesheet.plans.context import Batch
 
 
@@ -42,12 +46,6 @@ def classify_columns(spark: SparkSession, folder: str) -> DataFrame:
     return Batch.open(spark, folder).classified.select("map_no", "header", "final_bucket")
 
 
-def default_missing_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Buckets of a mapping that has no notes field, which is then treated as blank."""
-    b = Batch.open(spark, folder)
-    return cat.classify_columns(b.tables.column_map.drop("notes")).select("map_no", "header", "final_bucket")
-
-
 def normalize_text_job(spark: SparkSession, folder: str) -> DataFrame:
     """Mapping bucket and notes as compared by the rules: stripped, lower-cased, NULL as empty."""
     m = Batch.open(spark, folder).tables.column_map
@@ -204,3 +202,190 @@ def canonical_cell_text(spark: SparkSession, folder: str) -> DataFrame:
     return u.select("sheet_id", "row_no", "header", canonical_text(F.col("raw")).alias("text"))
 
 
+
+
+# ---- dimensions ----------------------------------------------------------------
+
+
+def _product_rows(b: Batch) -> DataFrame:
+    return dims.products(rw.sheet_rows(b.tables.sheet_cells, b.names))
+
+
+def _quotes(b: Batch) -> DataFrame:
+    return q.price_quotes(b.tables.sheet_cells, b.names, b.catalog, b.stamp)
+
+
+def products(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension of the batch: distinct key, name and pack size."""
+    return _product_rows(Batch.open(spark, folder))
+
+
+def suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The supplier dimension of the batch: every supplier of a present price column."""
+    return dims.suppliers(Batch.open(spark, folder).catalog)
+
+
+def sort_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier names numbered in code-point order, as written to the supplier file."""
+    return dims.sort_suppliers(dims.suppliers(Batch.open(spark, folder).catalog))
+
+
+def supplier_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier by product pairs among the kept quotes."""
+    return dims.supplier_items(_quotes(Batch.open(spark, folder)))
+
+
+def product_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Product keys seen with more than one name or pack size."""
+    return dims.product_name_conflicts(_product_rows(Batch.open(spark, folder)))
+
+
+# ---- audit reports -------------------------------------------------------------
+
+
+def column_signature(spark: SparkSession, folder: str) -> DataFrame:
+    """MD5 fingerprint of each price column's full content in row order."""
+    b = Batch.open(spark, folder)
+    return audit.column_signature(canonical_cell_text(spark, folder), b.catalog)
+
+
+def duplicate_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of identical price columns within a sheet."""
+    b = Batch.open(spark, folder)
+    return audit.duplicate_columns(rw.price_cell_values(b.tables.sheet_cells, b.catalog), b.catalog)
+
+
+def sort_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The duplicate report, largest groups first."""
+    return audit.sort_duplicates(duplicate_columns(spark, folder))
+
+
+def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-null count, numeric share and sample values of every sheet column."""
+    b = Batch.open(spark, folder)
+    return audit.profile_columns(b.tables.sheet_cells, b.names)
+
+
+def unmapped_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet columns the mapping does not mention."""
+    b = Batch.open(spark, folder)
+    return audit.unmapped_headers(b.names, b.tables.column_map)
+
+
+def alias_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Headers with several alias rows, and the winner."""
+    return audit.alias_conflicts(Batch.open(spark, folder).tables.supplier_alias)
+
+
+def unmatched_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Alias rows that match no price column."""
+    b = Batch.open(spark, folder)
+    return audit.unmatched_aliases(b.tables.supplier_alias, b.price_columns)
+
+
+def reuploaded_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Worksheets whose file was uploaded before."""
+    return audit.reuploaded_sheets(Batch.open(spark, folder).tables.sheet_files)
+
+
+def rejected_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheets that cannot be staged for lack of a key column or header row."""
+    b = Batch.open(spark, folder)
+    return audit.rejected_sheets(b.tables.sheet_files, b.names)
+
+
+def undated_price_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Price columns without a valid-from date, with their quote counts."""
+    b = Batch.open(spark, folder)
+    return audit.undated_price_columns(b.catalog, _quotes(b))
+
+
+def price_column_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """Per price column: filled cells, kept quotes and rejections by reason."""
+    b = Batch.open(spark, folder)
+    return audit.price_column_yield(b.catalog, rw.price_cell_values(b.tables.sheet_cells, b.catalog))
+
+
+def first_batch_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch id of the quotes, or NULL when there are none."""
+    return audit.first_batch_id(_quotes(Batch.open(spark, folder)))
+
+
+def batch_outputs(b: Batch) -> dict[str, DataFrame]:
+    """The six lazily defined outputs of a batch, by output name."""
+    quotes = _quotes(b)
+    return {
+        "products": _product_rows(b),
+        "suppliers": dims.suppliers(b.catalog),
+        "supplier_items": dims.supplier_items(quotes),
+        "price_quotes": quotes,
+        "reference_columns": cat.reference_columns(b.classified, b.names, b.stamp),
+        "duplicates": audit.duplicate_columns(rw.price_cell_values(b.tables.sheet_cells, b.catalog), b.catalog),
+    }
+
+
+def run_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch id, output row counts, inputs and creation time of the batch, as one row."""
+    b = Batch.open(spark, folder)
+    return audit.run_manifest(batch_outputs(b), b.stamp)
+
+
+# ---- warehouse -----------------------------------------------------------------
+
+
+def upsert_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse product table after merging this batch's products."""
+    b = Batch.open(spark, folder)
+    return wh.upsert_products(b.tables.product_dim, _product_rows(b))
+
+
+def upsert_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse supplier table after merging this batch's suppliers."""
+    b = Batch.open(spark, folder)
+    return wh.upsert_suppliers(b.tables.supplier_dim, dims.suppliers(b.catalog))
+
+
+def resolve_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse supplier and product ids of every quote."""
+    b = Batch.open(spark, folder)
+    s = wh.upsert_suppliers(b.tables.supplier_dim, dims.suppliers(b.catalog))
+    p = wh.upsert_products(b.tables.product_dim, _product_rows(b))
+    return wh.resolve_ids(_quotes(b), s, p)
+
+
+def warehouse_load_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse quote table after loading this batch, unless it was loaded already."""
+    b = Batch.open(spark, folder)
+    return wh.append_new_batch(b.tables.quote_history, wh.to_staging(_quotes(b)))
+
+
+def dedupe_quote_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse quote table without rows of batches loaded twice."""
+    return wh.dedupe_quote_history(Batch.open(spark, folder).tables.quote_history)
+
+
+def loaded_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches in the warehouse, flagging those loaded more than once."""
+    return wh.loaded_batches(Batch.open(spark, folder).tables.quote_history)
+
+
+def restate_history_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """How current aliases and rules would change supplier and channel of loaded quotes."""
+    b = Batch.open(spark, folder)
+    return wh.restate_history_suppliers(b.tables.quote_history, b.last_aliases)
+
+
+# ---- proposals for review -------------------------------------------------------
+
+
+def propose_supplier_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Alias overrides proposed for price headers whose parsed supplier looks wrong."""
+    b = Batch.open(spark, folder)
+    return proposals.propose_supplier_aliases(b.price_columns, b.last_aliases)
+
+
+def propose_column_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Buckets proposed for sheet columns the mapping lacks."""
+    b = Batch.open(spark, folder)
+    unmapped = audit.unmapped_headers(b.names, b.tables.column_map)
+    return proposals.propose_column_buckets(unmapped, audit.profile_columns(b.tables.sheet_cells, b.names))

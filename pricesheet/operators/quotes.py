@@ -20,6 +20,11 @@ from pricesheet.operators.rows import price_cell_values, rows_with_prices
 
 IDENTITY = ["pip_code", "product_name", "pack_size"]
 
+QUOTE_SCHEMA = (
+    "sheet_id bigint, row_no bigint, pip_code string, product_name string, pack_size string, supplier string, "
+    "channel string, source_column string, valid_from date, quoted_on date, batch_id string, quoted_price double"
+)
+
 QUOTE_COLUMNS = [
     "sheet_id",
     "row_no",
@@ -78,8 +83,13 @@ def positive_prices(sheet_cells: DataFrame, names: DataFrame, catalog: DataFrame
     no column named exactly as the key header give nothing.
     """
     if require_key_column:
-        catalog = catalog.join(keyed_sheets(names), "sheet_id", "left_semi")
+        catalog = keyed_catalog(catalog, names)
     rows = rows_with_prices(sheet_cells, names, catalog, positive_only=True)
+    return quotes_from_rows(rows, catalog)
+
+
+def quotes_from_rows(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Explode assembled rows to one row per kept price cell and attach its header's attributes."""
     cells = rows.select("sheet_id", "row_no", *IDENTITY, F.explode("entries").alias("e")).select(
         "sheet_id", "row_no", *IDENTITY, "e.col_no", "e.price"
     )
@@ -89,6 +99,11 @@ def positive_prices(sheet_cells: DataFrame, names: DataFrame, catalog: DataFrame
     )
 
 
+def keyed_catalog(catalog: DataFrame, names: DataFrame) -> DataFrame:
+    """Price columns of sheets that have a column named exactly as the key header."""
+    return catalog.join(keyed_sheets(names), "sheet_id", "left_semi")
+
+
 def stamp_batch(enriched: DataFrame, stamp: RunStamp) -> DataFrame:
     """Add the run date and batch id, the same on every row."""
     return enriched.withColumns({"quoted_on": F.lit(stamp.quoted_on), "batch_id": F.lit(stamp.batch_id)})
@@ -96,7 +111,12 @@ def stamp_batch(enriched: DataFrame, stamp: RunStamp) -> DataFrame:
 
 def price_quotes(sheet_cells: DataFrame, names: DataFrame, catalog: DataFrame, stamp: RunStamp) -> DataFrame:
     """The long quote table of one batch, over all sheets that have the key column."""
-    q = stamp_batch(positive_prices(sheet_cells, names, catalog, require_key_column=True), stamp)
+    return finish_quotes(positive_prices(sheet_cells, names, catalog, require_key_column=True), stamp)
+
+
+def finish_quotes(enriched: DataFrame, stamp: RunStamp) -> DataFrame:
+    """Stamp enriched quotes and give them the quote table's column names and order."""
+    q = stamp_batch(enriched, stamp)
     return q.select(
         "sheet_id",
         "row_no",

@@ -62,6 +62,34 @@ def keyed_sheet_rows(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("pip_code").isNotNull())
 
 
+def quote_roles(names: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Role of every identity and price column: ``sheet_id, col_no, role``."""
+    return identity_roles(names).unionByName(price_roles(catalog))
+
+
+def quote_facts(sheet_cells: DataFrame, roles: DataFrame) -> DataFrame:
+    """Identity cells and price cells with a finite price above zero, one row per cell record.
+
+    Works cell by cell with no shuffle, so it also runs on a stream of cells.
+    Returns ``sheet_id, row_no, col_no, role, value, price``.
+    """
+    tagged = tag_cells(sheet_cells, roles, "inner")
+    tagged = tagged.withColumn("price_raw", F.when(F.col("role") == "price", F.col("value")))
+    tagged = with_price(tagged, "price_raw", "price").drop("price_raw")
+    return tagged.filter((F.col("role") != "price") | (F.col("price") > 0)).select(
+        "sheet_id", "row_no", "col_no", "role", "value", "price"
+    )
+
+
+def assemble_quote_rows(facts: DataFrame) -> DataFrame:
+    """One row per body row with its identity and the set of ``(col_no, price)`` it quotes.
+
+    Repeated cell records collapse in the set, in whatever order they arrived.
+    """
+    entry = F.when(F.col("role") == "price", F.struct("col_no", "price"))
+    return facts.groupBy(*ROW_KEY).agg(*identity_aggregates(), F.collect_set(entry).alias("entries"))
+
+
 def rows_with_prices(sheet_cells: DataFrame, names: DataFrame, catalog: DataFrame, positive_only: bool) -> DataFrame:
     """Identity of each body row plus its price cells, in one shuffle on ``(sheet_id, row_no)``.
 
@@ -71,16 +99,11 @@ def rows_with_prices(sheet_cells: DataFrame, names: DataFrame, catalog: DataFram
     cell joins in, so every body row appears, and ``entries`` holds
     ``(col_no, value)`` of the non-null price cells.
     """
-    roles = identity_roles(names).unionByName(price_roles(catalog))
+    roles = quote_roles(names, catalog)
     if positive_only:
-        tagged = tag_cells(sheet_cells, roles, "inner")
-        tagged = tagged.withColumn("price_raw", F.when(F.col("role") == "price", F.col("value")))
-        tagged = with_price(tagged, "price_raw", "price").drop("price_raw")
-        tagged = tagged.filter((F.col("role") != "price") | (F.col("price") > 0))
-        entry = F.when(F.col("role") == "price", F.struct("col_no", "price"))
-    else:
-        tagged = tag_cells(sheet_cells, roles, "left")
-        entry = F.when((F.col("role") == "price") & F.col("value").isNotNull(), F.struct("col_no", "value"))
+        return assemble_quote_rows(quote_facts(sheet_cells, roles))
+    tagged = tag_cells(sheet_cells, roles, "left")
+    entry = F.when((F.col("role") == "price") & F.col("value").isNotNull(), F.struct("col_no", "value"))
     return tagged.groupBy(*ROW_KEY).agg(*identity_aggregates(), F.collect_set(entry).alias("entries"))
 
 
