@@ -220,7 +220,7 @@ def unmapped_headers(names: DataFrame, column_map: DataFrame) -> DataFrame:
 
 def alias_conflicts(supplier_alias: DataFrame) -> DataFrame:
     """Headers with two or more alias rows, how many distinct overrides they hold, and the winner."""
-    last = F.max_by(F.struct("alias_no", "alias_supplier", "alias_channel"), F.col("alias_no"))
+    last = F.max(F.struct("alias_no", "alias_supplier", "alias_channel"))
     return (
         supplier_alias.filter(F.col("header").isNotNull())
         .groupBy("header")

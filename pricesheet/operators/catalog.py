@@ -138,9 +138,13 @@ def reference_columns(classified: DataFrame, names: DataFrame, stamp: RunStamp)
 
 
 def alias_last_wins(supplier_alias: DataFrame) -> DataFrame:
-    """One alias row per exact header: the one last in file order, even if its fields are blank."""
+    """One alias row per exact header: the one last in file order, even if its fields are blank.
+
+    Should two rows share an ordinal, the one with filled fields, then the
+    larger text, wins, so the choice never depends on how the rows are split.
+    """
     a = prepare_aliases(supplier_alias)
-    last = F.max_by(F.struct("alias_no", "alias_supplier", "alias_channel"), F.col("alias_no"))
+    last = F.max(F.struct("alias_no", "alias_supplier", "alias_channel"))
     return (
         a.filter(F.col("header").isNotNull())
         .groupBy("header")
