@@ -30,6 +30,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_cells(cells: DataFrame) -> DataFrame:
+    """Spread a cell scan that has fewer splits than the cluster has cores.
+
+    A large cell table arrives in many file splits and is left alone. A table
+    stored in a few large row groups would leave most cores idle during the
+    per-cell parsing, so it is hash-partitioned on ``(sheet_id, row_no)``, the
+    key every later row assembly groups on, which then needs no second shuffle.
+    """
+    parallelism = cells.sparkSession.sparkContext.defaultParallelism
+    if cells.rdd.getNumPartitions() >= parallelism:
+        return cells
+    return cells.repartition(parallelism, "sheet_id", "row_no")
+
+
 @dataclass(frozen=True)
 class SheetTables:
     """The job's inputs as DataFrames; any of them may be replaced, e.g. by a CSV scan."""
@@ -50,7 +64,7 @@ class SheetTables:
 
         return SheetTables(
             sheet_headers=r("sheet_headers"),
-            sheet_cells=r("sheet_cells"),
+            sheet_cells=spread_cells(r("sheet_cells")),
             column_map=r("column_map"),
             supplier_alias=r("supplier_alias"),
             sheet_files=r("sheet_files"),
