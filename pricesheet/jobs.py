@@ -191,8 +191,7 @@ def stamp_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """The quote fact table: supplier, channel, valid-from and price per product row and price column."""
-    b = Batch.open(spark, folder)
-    return q.price_quotes(b.tables.sheet_cells, b.names, b.catalog, b.stamp)
+    return Batch.open(spark, folder).quotes
 
 
 def canonical_cell_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,16 +207,17 @@ def canonical_cell_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _product_rows(b: Batch) -> DataFrame:
-    return dims.products(rw.sheet_rows(b.tables.sheet_cells, b.names))
+    return b.products
 
 
 def _quotes(b: Batch) -> DataFrame:
-    return q.price_quotes(b.tables.sheet_cells, b.names, b.catalog, b.stamp)
+    return b.quotes
 
 
 def products(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension of the batch: distinct key, name and pack size."""
-    return _product_rows(Batch.open(spark, folder))
+    b = Batch.open(spark, folder)
+    return dims.products(rw.identity_rows(b.tables.sheet_cells, b.names))
 
 
 def suppliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,7 +237,8 @@ def supplier_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Product keys seen with more than one name or pack size."""
-    return dims.product_name_conflicts(_product_rows(Batch.open(spark, folder)))
+    b = Batch.open(spark, folder)
+    return dims.product_name_conflicts(dims.products(rw.identity_rows(b.tables.sheet_cells, b.names)))
 
 
 # ---- audit reports -------------------------------------------------------------
@@ -336,7 +337,7 @@ def run_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_products(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse product table after merging this batch's products."""
     b = Batch.open(spark, folder)
-    return wh.upsert_products(b.tables.product_dim, _product_rows(b))
+    return wh.upsert_products(b.tables.product_dim, dims.products(rw.identity_rows(b.tables.sheet_cells, b.names)))
 
 
 def upsert_suppliers(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,10 @@ from pricesheet.operators.rows import keyed_sheet_rows
 
 
 def products(rows: DataFrame) -> DataFrame:
-    """Distinct (key, name, pack size) over keyed body rows; exact text, NULL equal to NULL."""
+    """Distinct (key, name, pack size) over keyed body rows; exact text, NULL equal to NULL.
+
+    ``rows`` is any row assembly that holds every body row with a key cell.
+    """
     return keyed_sheet_rows(rows).select(
         "pip_code", F.col("product_name").alias("name"), "pack_size"
     ).distinct()

@@ -57,6 +57,16 @@ def sheet_rows(sheet_cells: DataFrame, names: DataFrame) -> DataFrame:
     return tagged.groupBy(*ROW_KEY).agg(*identity_aggregates())
 
 
+def identity_rows(sheet_cells: DataFrame, names: DataFrame) -> DataFrame:
+    """Identity of the body rows that have a cell in an identity column.
+
+    Only identity cells are shuffled. Rows without such a cell have no key, so
+    this holds every keyed row and suits the product dimension.
+    """
+    tagged = tag_cells(sheet_cells, identity_roles(names), "inner")
+    return tagged.groupBy(*ROW_KEY).agg(*identity_aggregates())
+
+
 def keyed_sheet_rows(rows: DataFrame) -> DataFrame:
     """Body rows that have a product key."""
     return rows.filter(F.col("pip_code").isNotNull())

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricesheet.functions.runtime import RunStamp
 from pricesheet.operators import catalog as cat
+from pricesheet.operators import dimensions as dims
+from pricesheet.operators import quotes as q
+from pricesheet.operators import rows as rw
 from pricesheet.sources.tables import SheetTables
 
 RUN_TS_CONF = "pricesheet.runTs"
@@ -56,6 +59,30 @@ class Batch:
     def catalog(self) -> DataFrame:
         return cat.price_column_catalog(self.price_columns, self.last_aliases).persist()
 
+    @cached_property
+    def keyed_catalog(self) -> DataFrame:
+        """Price columns of the sheets that can be staged (they have the key column)."""
+        return q.keyed_catalog(self.catalog, self.names)
+
+    @cached_property
+    def quote_rows(self) -> DataFrame:
+        """Body rows with their identity and kept prices; quotes and products both derive from it,
+        so a plan that needs both shuffles the cells once."""
+        return rw.rows_with_prices(self.tables.sheet_cells, self.names, self.keyed_catalog, positive_only=True)
+
+    @cached_property
+    def quotes(self) -> DataFrame:
+        return q.finish_quotes(q.quotes_from_rows(self.quote_rows, self.keyed_catalog), self.stamp)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        """Distinct key, name and pack size of keyed body rows.
+
+        Rows whose only cells lie outside identity and price columns carry no key,
+        so the quote rows hold every keyed row.
+        """
+        return dims.products(self.quote_rows)
+
     @staticmethod
     def open(spark: SparkSession, folder: str, run_ts=None) -> Batch:
         return Batch(SheetTables.load(spark, folder), run_stamp(spark, run_ts))
