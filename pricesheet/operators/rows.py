@@ -81,13 +81,15 @@ def quote_facts(sheet_cells: DataFrame, roles: DataFrame) -> DataFrame:
     """Identity cells and price cells with a finite price above zero, one row per cell record.
 
     Works cell by cell with no shuffle, so it also runs on a stream of cells.
+    Every cell is parsed once before the role join: parsing only price cells
+    after it would let the optimizer copy the parse into the join condition and
+    evaluate it several times per cell.
     Returns ``sheet_id, row_no, col_no, role, value, price``.
     """
-    tagged = tag_cells(sheet_cells, roles, "inner")
-    tagged = tagged.withColumn("price_raw", F.when(F.col("role") == "price", F.col("value")))
-    tagged = with_price(tagged, "price_raw", "price").drop("price_raw")
+    priced = with_price(cell_values(sheet_cells), "value", "price")
+    tagged = priced.join(broadcast_if_small(roles), ["sheet_id", "col_no"], "inner")
     return tagged.filter((F.col("role") != "price") | (F.col("price") > 0)).select(
-        "sheet_id", "row_no", "col_no", "role", "value", "price"
+        "sheet_id", "row_no", "col_no", "role", "value", F.when(F.col("role") == "price", F.col("price")).alias("price")
     )
 
 
