@@ -8,7 +8,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricesheet.functions import rules
@@ -160,6 +160,20 @@ def sort_duplicates(duplicates: DataFrame) -> DataFrame:
 # ---- column profiles -----------------------------------------------------------
 
 
+def half_even_ratio(num: Column, den: Column, places: int) -> Column:
+    """``num / den`` rounded half-even to ``places`` decimals, decided in exact integer arithmetic.
+
+    Dividing as doubles first would misplace ties such as 71/80 = 0.8875, whose
+    nearest double lies just below the tie. Requires ``den > 0``.
+    """
+    scaled = num * F.lit(10**places)
+    rest = F.pmod(scaled, den)
+    q = ((scaled - rest) / den).cast("long")
+    twice_rest = rest * 2
+    up = (twice_rest > den) | ((twice_rest == den) & (q % 2 == 1))
+    return (q + F.when(up, 1).otherwise(0)) / F.lit(float(10**places))
+
+
 def profile_columns(sheet_cells: DataFrame, names: DataFrame, n_samples: int = 3) -> DataFrame:
     """Non-null count, numeric share and the first distinct sample values of every sheet column.
 
@@ -184,7 +198,7 @@ def profile_columns(sheet_cells: DataFrame, names: DataFrame, n_samples: int = 3
         .select("sheet_id", "col_no", F.array_join(F.transform("s", lambda x: x["value"]), "; ").alias("samples"))
     )
     non_null = F.coalesce(F.col("non_null"), F.lit(0)).cast("long")
-    fraction = F.when(non_null > 0, F.bround(F.col("numeric") / non_null, 3)).otherwise(F.lit(0.0))
+    fraction = F.when(non_null > 0, half_even_ratio(F.col("numeric").cast("long"), non_null, 3)).otherwise(F.lit(0.0))
     return (
         names.select("sheet_id", "col_no", F.col("name").alias("header"))
         .join(totals, ["sheet_id", "col_no"], "left")

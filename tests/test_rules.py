@@ -182,3 +182,15 @@ def test_mapping_without_required_field_is_rejected(spark, missing):
 def test_mapping_without_notes_is_blank(spark):
     df = spark.createDataFrame([(1, "a", "Price")], "map_no long, header string, bucket string")
     assert cat.classify_columns(df).select("final_bucket").first()[0] == "Supplier/Price"
+
+
+# (numerator, denominator, share rounded half-even to three places); ties go to the even digit.
+RATIOS = [(71, 80, 0.888), (1, 16, 0.062), (3, 16, 0.188), (1, 3, 0.333), (2, 3, 0.667), (0, 5, 0.0), (5, 5, 1.0), (1, 2000, 0.0), (3, 2000, 0.002)]
+
+
+def test_half_even_ratio(spark):
+    from pricesheet.operators.audit import half_even_ratio
+
+    df = spark.createDataFrame([(i, n, d) for i, (n, d, _) in enumerate(RATIOS)], "i int, n long, d long")
+    got = [r[0] for r in df.orderBy("i").select(half_even_ratio(F.col("n"), F.col("d"), 3)).collect()]
+    assert got == [want for _, _, want in RATIOS]
