@@ -22,6 +22,7 @@ from pricesheet.functions.text import normalize_text, strip, title_case
 from pricesheet.operators import audit
 from pricesheet.operators import catalog as cat
 from pricesheet.operators import dimensions as dims
+from pricesheet.operators import offers
 from pricesheet.operators import proposals
 from pricesheet.operators import quotes as q
 from pricesheet.operators import rows as rw
@@ -390,3 +391,17 @@ def propose_column_buckets(spark: SparkSession, folder: str) -> DataFrame:
     b = Batch.open(spark, folder)
     unmapped = audit.unmapped_headers(b.names, b.tables.column_map)
     return proposals.propose_column_buckets(unmapped, audit.profile_columns(b.tables.sheet_cells, b.names))
+
+
+# ---- buyer views ----------------------------------------------------------------
+
+
+def best_price_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The lowest current offer per product and valid-from month, with its supplier and channel."""
+    return offers.best_offers(Batch.open(spark, folder).quotes)
+
+
+def supplier_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How each supplier's price for a product moved between consecutive loaded batches and this one."""
+    b = Batch.open(spark, folder)
+    return offers.price_moves(b.tables.quote_history, b.quotes, b.stamp.batch_id)
