@@ -9,6 +9,7 @@ cells is independent of the library.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import math
 import os
@@ -199,3 +200,84 @@ def test_profile_columns(spark, sheets):
                 break
         want.append((s, rec.name, len(values), fraction, "; ".join(seen)))
     assert spark_rows(jobs.profile_columns(spark, folder)) == counted(want)
+
+
+def _all_positive(sh):
+    """Kept price cells over every sheet, keyed or not."""
+    for s, r, ident, col, raw in sh.long_rows():
+        p = parse_price(raw)
+        if p is not None and p > 0:
+            yield s, r, ident, col, p
+
+
+def test_filter_enrich_and_stamp(spark, sheets):
+    folder, sh = sheets
+    kept = list(_all_positive(sh))
+    want = counted((s, r, *ident, col.header, round(p, 9)) for s, r, ident, col, p in kept)
+    assert spark_rows(jobs.filter_positive_prices(spark, folder)) == want
+    enriched = counted(
+        (s, r, *ident, col.header, round(p, 9), col.supplier, col.channel, col.valid_from) for s, r, ident, col, p in kept
+    )
+    assert spark_rows(jobs.enrich_quotes(spark, folder)) == enriched
+    stamped = jobs.stamp_batch(spark, folder)
+    assert {(r.quoted_on, r.batch_id) for r in stamped.select("quoted_on", "batch_id").distinct().collect()} == (
+        {(dt.date(2026, 7, 15), "initial_migration_20260715T120000Z")} if kept else set()
+    )
+    assert spark_rows(stamped.select("sheet_id", "row_no", "header", "price")) == counted(
+        (s, r, col.header, round(p, 9)) for s, r, ident, col, p in kept
+    )
+
+
+def test_price_column_yield(spark, sheets):
+    folder, sh = sheets
+    reasons = Counter()
+    for r in jobs.invalid_price_cells(spark, folder).collect():
+        reasons[(r.sheet_id, r.header, r.reason)] += 1
+    want = []
+    for s, cols in sh.price_cols.items():
+        for col in cols:
+            values = [sh.cell(s, r, int(col.col_no)) for r in sh.body_rows.get(s, [])]
+            values = [v for v in values if v is not None]
+            quotes = sum(1 for v in values if (parse_price(v) or 0) > 0)
+            bad = [reasons[(s, col.header, k)] for k in ("not_numeric", "not_finite", "not_positive")]
+            assert len(values) == quotes + sum(bad)
+            want.append((s, col.header, col.supplier, len(values), quotes, *bad))
+    assert spark_rows(jobs.price_column_yield(spark, folder)) == counted(want)
+
+
+def test_undated_price_columns(spark, sheets):
+    folder, sh = sheets
+    per_column = Counter((s, col.header) for s, r, ident, col, p in _quotes(sh))
+    want = [
+        (s, col.header, col.supplier, col.channel, per_column[(s, col.header)])
+        for s, cols in sh.price_cols.items()
+        for col in cols
+        if none_if_nan(col.valid_from) is None or col.valid_from is pd.NaT
+    ]
+    assert spark_rows(jobs.undated_price_columns(spark, folder)) == counted(want)
+
+
+def test_suppliers_and_their_order(spark, sheets):
+    folder, sh = sheets
+    names = sorted({col.supplier for cols in sh.price_cols.values() for col in cols if col.supplier})
+    assert spark_rows(jobs.suppliers(spark, folder)) == counted((n,) for n in names)
+    got = sorted(tuple(r) for r in jobs.sort_suppliers(spark, folder).collect())
+    assert got == [(i + 1, n) for i, n in enumerate(names)]
+
+
+def test_manifest_counts_the_outputs(spark, sheets):
+    folder, sh = sheets
+    quotes = list(_quotes(sh))
+    first = jobs.first_batch_id(spark, folder).collect()
+    assert len(first) == 1
+    assert first[0].batch_id == ("initial_migration_20260715T120000Z" if quotes else None)
+    m = jobs.run_manifest(spark, folder).collect()
+    assert len(m) == 1
+    rows = m[0].rows
+    assert rows.price_quotes == len(quotes)
+    assert rows.suppliers == jobs.suppliers(spark, folder).count()
+    assert rows.supplier_items == jobs.supplier_items(spark, folder).count()
+    assert rows.products == jobs.products(spark, folder).count()
+    assert rows.duplicates == jobs.duplicate_columns(spark, folder).count()
+    assert rows.reference_columns == jobs.reference_columns(spark, folder).count()
+    assert tuple(m[0].inputs) == ("sheet_cells", "sheet_headers", "column_map", "supplier_alias")
