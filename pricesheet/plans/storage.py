@@ -21,8 +21,19 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """True when ``pattern`` (a path, wildcards allowed) matches anything, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
 def read_if_exists(spark: SparkSession, reader, path: str) -> DataFrame | None:
     """``reader(path)``, or None when nothing exists at ``path`` yet."""
+    if not path_exists(spark, path):
+        return None
     try:
         return reader(path)
     except AnalysisException as e:
