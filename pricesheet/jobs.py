@@ -405,3 +405,8 @@ def supplier_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """How each supplier's price for a product moved between consecutive loaded batches and this one."""
     b = Batch.open(spark, folder)
     return offers.price_moves(b.tables.quote_history, b.quotes, b.stamp.batch_id)
+
+
+def channel_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sheet and supplier, quotes by channel: which offers are plain, tender or short-dated."""
+    return offers.channel_mix(Batch.open(spark, folder).quotes)

@@ -91,3 +91,13 @@ def test_supplier_price_changes(spark, folder):
     got = [tuple(r) for r in jobs.supplier_price_changes(spark, folder).collect()]
     assert counted(got) == counted(want)
     assert want, "the tables give at least one product quoted in two batches"
+
+
+def test_channel_mix(spark, folder):
+    counts = Counter((r.sheet_id, r.supplier, r.channel) for r in jobs.price_quotes(spark, folder).collect())
+    totals = Counter()
+    for (s, sup, _), n in counts.items():
+        totals[(s, sup)] += n
+    want = [(s, sup, ch, n, float(round(Fraction(n, totals[(s, sup)]), 3))) for (s, sup, ch), n in counts.items()]
+    got = [tuple(r) for r in jobs.channel_mix(spark, folder).collect()]
+    assert counted(got) == counted(want)
