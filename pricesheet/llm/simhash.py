@@ -35,7 +35,7 @@ def simhash(text: str, shingle: int) -> int:
     counts = np.zeros(64, np.int64)
     for at in range(0, len(hashes), HASHES):
         part = hashes[at : at + HASHES].view(np.uint8).reshape(-1, 8)
-        counts += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0)
+        counts += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
     return int(np.packbits(counts * 2 > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
@@ -131,15 +131,14 @@ def link_buckets(buckets: DataFrame, distance: int) -> DataFrame:
             linked = root != np.arange(len(root))
             return pa.RecordBatch.from_arrays([pa.array(prints[linked]), pa.array(prints[root[linked]])], ["a", "b"])
 
-        held = pa.table({"bucket": pa.array([], pa.int64()), "fingerprint": pa.array([], pa.int64())})
+        held = np.empty((2, 0), np.int64)
         for batch in batches:
-            held = pa.concat_tables([held, pa.Table.from_batches([batch])])
-            group = held["bucket"].to_numpy()
-            done = int(np.searchsorted(group, group[-1])) if len(group) else 0
+            held = np.concatenate([held, [batch["bucket"].to_numpy(), batch["fingerprint"].to_numpy()]], axis=1)
+            done = np.searchsorted(held[0], held[0, -1:]).sum()
             if done:  # the last bucket may go on in the next batch
-                yield links(group[:done], held["fingerprint"].to_numpy()[:done])
-                held = held.slice(done)
-        yield links(held["bucket"].to_numpy(), held["fingerprint"].to_numpy())
+                yield links(*held[:, :done])
+                held = held[:, done:]
+        yield links(*held)
 
     return buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, "a long, b long")
 
