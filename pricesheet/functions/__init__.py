@@ -1,53 +0,0 @@
-"""Column-level rules: text normalisation, header parsing, cell and price parsing, run stamps."""
-
-from pricesheet.functions import rules
-from pricesheet.functions.cells import (
-    canonical_text,
-    cell_value,
-    clean_key,
-    coerce_price,
-    is_number,
-    price_reason,
-)
-from pricesheet.functions.headers import (
-    classify_bucket,
-    detect_channel,
-    is_excluded_by_notes,
-    parse_header,
-    parse_valid_from,
-    strip_month_tokens,
-    strip_noise_words,
-)
-from pricesheet.functions.runtime import RunStamp
-from pricesheet.functions.text import (
-    collapse_whitespace,
-    contains_any,
-    normalize_text,
-    strip,
-    strip_to_null,
-    title_case,
-)
-
-__all__ = [
-    "rules",
-    "canonical_text",
-    "cell_value",
-    "clean_key",
-    "coerce_price",
-    "is_number",
-    "price_reason",
-    "classify_bucket",
-    "detect_channel",
-    "is_excluded_by_notes",
-    "parse_header",
-    "parse_valid_from",
-    "strip_month_tokens",
-    "strip_noise_words",
-    "RunStamp",
-    "collapse_whitespace",
-    "contains_any",
-    "normalize_text",
-    "strip",
-    "strip_to_null",
-    "title_case",
-]

@@ -21,7 +21,6 @@ from pricesheet.functions.cells import (
 )
 from pricesheet.functions.runtime import RunStamp
 from pricesheet.functions.text import strip
-from pricesheet.operators.joins import broadcast_if_small
 from pricesheet.operators.ordering import with_position
 from pricesheet.operators.rows import cell_values
 
@@ -122,7 +121,7 @@ def duplicate_columns(price_values: DataFrame, catalog: DataFrame) -> DataFrame:
         .fillna({"n": 0, "h1": 0, "h2": 0})
     )
     members = _members(col_fp)
-    member_keys = broadcast_if_small(members.select("sheet_id", "col_no", "rep_col_no"))
+    member_keys = members.select("sheet_id", "col_no", "rep_col_no")
     member_texts = texts.join(member_keys, ["sheet_id", "col_no"], "inner")
     rep_texts = texts.select("sheet_id", F.col("col_no").alias("rep_col_no"), "row_no", "text")
     matched = (
@@ -225,9 +224,9 @@ def unmapped_headers(names: DataFrame, column_map: DataFrame) -> DataFrame:
     mapped = column_map.select(F.col("header").alias("name")).filter(F.col("name").isNotNull()).distinct()
     loose = column_map.select(_loose(F.col("header")).alias("loose")).filter(F.col("loose").isNotNull()).distinct()
     return (
-        names.join(broadcast_if_small(mapped), "name", "left_anti")
+        names.join(mapped, "name", "left_anti")
         .withColumn("loose", _loose(F.col("name")))
-        .join(broadcast_if_small(loose.withColumn("hit", F.lit(True))), "loose", "left")
+        .join(loose.withColumn("hit", F.lit(True)), "loose", "left")
         .select("sheet_id", "col_no", "name", F.coalesce(F.col("hit"), F.lit(False)).alias("near_match"))
     )
 
@@ -261,9 +260,9 @@ def unmatched_aliases(supplier_alias: DataFrame, price_columns: DataFrame) -> Da
     near = headers.groupBy(_loose(F.col("header")).alias("loose")).agg(F.min("header").alias("near_header"))
     return (
         supplier_alias.select("alias_no", "header")
-        .join(broadcast_if_small(headers), "header", "left_anti")
+        .join(headers, "header", "left_anti")
         .withColumn("loose", _loose(F.col("header")))
-        .join(broadcast_if_small(near), "loose", "left")
+        .join(near, "loose", "left")
         .select("alias_no", "header", "near_header")
     )
 

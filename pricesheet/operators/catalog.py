@@ -85,7 +85,10 @@ def normalize_headers(sheet_headers: DataFrame) -> DataFrame:
         ).otherwise(F.concat(c["text"], F.lit("."), free_k.cast("string")))
         return F.concat(used, F.array(name))
 
-    names = F.aggregate("cols", F.array().cast("array<string>"), step)
+    # Numbered repeats are unique unless a real header looks like one; only such a sheet is walked.
+    numbered = F.transform("cols", lambda c: F.when(c["occ"] == 0, c["text"]).otherwise(F.concat(c["text"], F.lit("."), c["occ"].cast("string"))))
+    walked = F.aggregate("cols", F.array().cast("array<string>"), step)
+    names = F.when(F.size(F.array_distinct(numbered)) == F.size("cols"), numbered).otherwise(walked)
     return (
         cols.select("sheet_id", F.arrays_zip(F.col("cols"), names.alias("names")).alias("z"))
         .select("sheet_id", F.inline("z"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pricesheet.functions import rules
 from pricesheet.functions.headers import classify_bucket, detect_channel, parse_header, parse_valid_from
 from pricesheet.functions.text import collapse_whitespace, strip, strip_to_null, title_case
-from pricesheet.operators.joins import broadcast_if_small
 
 _MONTH_WORDS = (
     "january", "february", "march", "april", "may", "june", "july", "august",
@@ -48,7 +47,7 @@ def propose_supplier_aliases(price_columns: DataFrame, last_aliases: DataFrame)
     usable = last_aliases.filter(
         strip_to_null(F.col("alias_supplier")).isNotNull() | strip_to_null(F.col("alias_channel")).isNotNull()
     ).select("header")
-    headers = price_columns.select("header").distinct().join(broadcast_if_small(usable), "header", "left_anti")
+    headers = price_columns.select("header").distinct().join(usable, "header", "left_anti")
     parsed = _word_safe_supplier(parse_header(headers, "header", "parsed_supplier", "parsed_channel"))
     whole = title_case(strip(F.col("header")))
     reason = (

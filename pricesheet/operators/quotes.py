@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pricesheet.functions.cells import coerce_price, price_reason
 from pricesheet.functions.runtime import RunStamp
 from pricesheet.operators.catalog import keyed_sheets
-from pricesheet.operators.joins import broadcast_if_small
 from pricesheet.operators.rows import price_cell_values, rows_with_prices
 
 IDENTITY = ["pip_code", "product_name", "pack_size"]
@@ -65,7 +64,7 @@ def unpivot_prices(sheet_cells: DataFrame, names: DataFrame, catalog: DataFrame)
     """
     rows = rows_with_prices(sheet_cells, names, catalog, positive_only=False)
     rows = rows.withColumn("cells", F.map_from_entries("entries")).drop("entries")
-    cols = broadcast_if_small(catalog.select("sheet_id", "header", "col_no"))
+    cols = catalog.select("sheet_id", "header", "col_no")
     return rows.join(cols, "sheet_id", "inner").select(
         "sheet_id",
         "row_no",
@@ -93,7 +92,7 @@ def quotes_from_rows(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     cells = rows.select("sheet_id", "row_no", *IDENTITY, F.explode("entries").alias("e")).select(
         "sheet_id", "row_no", *IDENTITY, "e.col_no", "e.price"
     )
-    attrs = broadcast_if_small(catalog.select("sheet_id", "col_no", "header", "supplier", "channel", "valid_from"))
+    attrs = catalog.select("sheet_id", "col_no", "header", "supplier", "channel", "valid_from")
     return cells.join(attrs, ["sheet_id", "col_no"], "inner").select(
         "sheet_id", "row_no", *IDENTITY, "header", "price", "supplier", "channel", "valid_from"
     )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from pricesheet.functions.cells import cell_value, clean_key, with_price
 from pricesheet.operators.catalog import identity_roles
-from pricesheet.operators.joins import broadcast_if_small
 
 ROW_KEY = ["sheet_id", "row_no"]
 CELL_KEY = ["sheet_id", "row_no", "col_no"]
@@ -32,7 +31,7 @@ def price_roles(catalog: DataFrame) -> DataFrame:
 
 def tag_cells(sheet_cells: DataFrame, roles: DataFrame, how: str = "inner") -> DataFrame:
     """Cell values with the role of their column. ``inner`` drops cells of other columns."""
-    return cell_values(sheet_cells).join(broadcast_if_small(roles), ["sheet_id", "col_no"], how)
+    return cell_values(sheet_cells).join(roles, ["sheet_id", "col_no"], how)
 
 
 def _identity_value(role: str) -> Column:
@@ -87,7 +86,7 @@ def quote_facts(sheet_cells: DataFrame, roles: DataFrame) -> DataFrame:
     Returns ``sheet_id, row_no, col_no, role, value, price``.
     """
     priced = with_price(cell_values(sheet_cells), "value", "price")
-    tagged = priced.join(broadcast_if_small(roles), ["sheet_id", "col_no"], "inner")
+    tagged = priced.join(roles, ["sheet_id", "col_no"], "inner")
     return tagged.filter((F.col("role") != "price") | (F.col("price") > 0)).select(
         "sheet_id", "row_no", "col_no", "role", "value", F.when(F.col("role") == "price", F.col("price")).alias("price")
     )
@@ -125,7 +124,7 @@ def price_cell_values(sheet_cells: DataFrame, catalog: DataFrame) -> DataFrame:
     return (
         cell_values(sheet_cells)
         .filter(F.col("value").isNotNull())
-        .join(broadcast_if_small(cols), ["sheet_id", "col_no"], "inner")
+        .join(cols, ["sheet_id", "col_no"], "inner")
         .dropDuplicates(CELL_KEY)
         .select("sheet_id", "row_no", "col_no", "header", F.col("value").alias("raw"))
     )

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricesheet.operators.catalog import resolve_supplier_channel
-from pricesheet.operators.joins import broadcast_if_small
 
 STAGING_COLUMNS = [
     "pip_code",
@@ -71,7 +70,7 @@ def resolve_ids(quotes: DataFrame, suppliers_table: DataFrame, products_table: D
 
     Both lookups have one row per key, so a quote is never multiplied.
     """
-    s = broadcast_if_small(suppliers_table.select(F.col("name").alias("supplier"), "supplier_id"))
+    s = suppliers_table.select(F.col("name").alias("supplier"), "supplier_id")
     p = products_table.select("pip_code", "product_id")
     return (
         quotes.select("sheet_id", "row_no", "source_column", "supplier", "pip_code")
@@ -88,7 +87,7 @@ def to_staging(quotes: DataFrame) -> DataFrame:
 
 def append_new_batch(history: DataFrame, staged: DataFrame) -> DataFrame:
     """The quote table after loading ``staged``: unchanged history plus staged rows whose batch is new."""
-    loaded = broadcast_if_small(history.select("batch_id").distinct())
+    loaded = history.select("batch_id").distinct()
     return history.select(*STAGING_COLUMNS).unionByName(staged.join(loaded, "batch_id", "left_anti").select(*STAGING_COLUMNS))
 
 

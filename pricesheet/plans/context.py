@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,15 +16,14 @@ from pricesheet.operators import rows as rw
 from pricesheet.sources.tables import SheetTables
 
 RUN_TS_CONF = "pricesheet.runTs"
-# Run time used when neither an argument nor the session setting gives one, so reruns are reproducible.
-DEFAULT_RUN_TS = "2026-07-15T12:00:00Z"
+RUN_TS_VARIABLE = "PRICESHEET_RUN_TS"
 
 
 def run_stamp(spark: SparkSession, run_ts=None) -> RunStamp:
-    """The batch's stamps from ``run_ts``, else the session setting ``pricesheet.runTs``, else the default."""
-    if run_ts is None:
-        run_ts = spark.conf.get(RUN_TS_CONF, None) or DEFAULT_RUN_TS
-    return RunStamp.of(run_ts)
+    """The batch's stamps from ``run_ts``, else the session setting ``pricesheet.runTs``, else the
+    environment variable ``PRICESHEET_RUN_TS``, else the clock."""
+    run_ts = run_ts or spark.conf.get(RUN_TS_CONF, None) or os.environ.get(RUN_TS_VARIABLE)
+    return RunStamp.of(run_ts) if run_ts else RunStamp.now()
 
 
 @dataclass
@@ -35,9 +35,7 @@ class Batch:
 
     @cached_property
     def names(self) -> DataFrame:
-        # Per-column tables feed several branches and size checks; they are cached,
-        # and lost blocks are recomputed from their lineage.
-        return cat.normalize_headers(self.tables.sheet_headers).persist()
+        return cat.normalize_headers(self.tables.sheet_headers)
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -57,7 +55,7 @@ class Batch:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return cat.price_column_catalog(self.price_columns, self.last_aliases).persist()
+        return cat.price_column_catalog(self.price_columns, self.last_aliases)
 
     @cached_property
     def keyed_catalog(self) -> DataFrame:

@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from pricesheet.operators import audit
 from pricesheet.operators import quotes as q
-from pricesheet.operators.joins import broadcast_if_small
 from pricesheet.plans.context import Batch, run_stamp
 from pricesheet.plans.storage import read_if_exists, scratch_folder
 from pricesheet.sources.tables import SheetTables
 
-PROCESSED_SCHEMA = "sheet_id long, file_hash string, sheet_name string, run string"
+FILE_COLUMNS = ["sheet_id", "file_hash", "sheet_name", "uploaded_at"]
+PROCESSED_SCHEMA = "sheet_id long, file_hash string, sheet_name string, uploaded_at timestamp, run string"
 
 
 def processed_sheets(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -35,24 +35,29 @@ def processed_sheets(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def committed_quotes(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Quotes of every committed run."""
+    """Quotes of every committed run, without those of sheets whose earlier copy arrived later."""
     quotes = read_if_exists(spark, lambda p: spark.read.parquet(p), f"{state_dir}/quotes")
     if quotes is None:
         return None
-    runs = processed_sheets(spark, state_dir).select("run").distinct()
-    return quotes.join(broadcast_if_small(runs), "run", "left_semi").drop("run")
+    processed = processed_sheets(spark, state_dir)
+    superseded = audit.reuploaded_sheets(processed).select("sheet_id")
+    return quotes.join(processed.select("run").distinct(), "run", "left_semi").join(superseded, "sheet_id", "left_anti").drop("run")
 
 
 def sheets_to_stage(sheet_files: DataFrame, processed: DataFrame, since, until=None) -> DataFrame:
-    """Sheets uploaded in [since, until) that are neither re-uploads nor already processed."""
+    """Sheets uploaded in [since, until) that are neither processed nor copies of an earlier upload.
+
+    Earlier uploads are looked up among the listed files and those already
+    processed, so a file that has left the list is still recognised.
+    """
     files = sheet_files.filter(F.col("uploaded_at") >= F.lit(since).cast("timestamp"))
     if until is not None:
         files = files.filter(F.col("uploaded_at") < F.lit(until).cast("timestamp"))
-    reuploads = audit.reuploaded_sheets(sheet_files).select("sheet_id")
+    known = sheet_files.select(*FILE_COLUMNS).unionByName(processed.select(*FILE_COLUMNS)).distinct()
     return (
-        files.join(reuploads, "sheet_id", "left_anti")
+        files.join(audit.reuploaded_sheets(known).select("sheet_id"), "sheet_id", "left_anti")
         .join(processed.select("sheet_id"), "sheet_id", "left_anti")
-        .select("sheet_id", "file_hash", "sheet_name")
+        .select(*FILE_COLUMNS)
     )
 
 
@@ -60,13 +65,13 @@ def ingest_new_sheets(spark: SparkSession, tables: SheetTables, state_dir: str,
     """Stage quotes for the sheets not yet staged, commit them, and return all committed quotes.
 
     Only the selected sheets' headers and cells are read into the plan (a
-    semi-join on sheet id, broadcast when the selection is small).
+    semi-join on sheet id).
     """
     state_dir = state_dir.rstrip("/")
     todo = sheets_to_stage(tables.sheet_files, processed_sheets(spark, state_dir), since, until).persist()
     if todo.take(1):
         run = uuid.uuid4().hex
-        ids = broadcast_if_small(todo.select("sheet_id"))
+        ids = todo.select("sheet_id")
         subset = tables.replace(
             sheet_headers=tables.sheet_headers.join(ids, "sheet_id", "left_semi"),
             sheet_cells=tables.sheet_cells.join(ids, "sheet_id", "left_semi"),
