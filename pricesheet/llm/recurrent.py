@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from collections import Counter
 from collections.abc import Iterable
 from itertools import chain
 
@@ -167,22 +166,23 @@ def train(texts: list[str], labels: Iterable[int], rounds: int = 2, steps: int =
     """
     rng = np.random.default_rng(seed)
     labels = np.array(list(labels), np.float32)
-    documents = [plain(t) for t in texts]
-    found = [Counter(w for words, y in zip(documents, labels) if y == label for w in set(words)) for label in (0, 1)]
-    total = found[0] + found[1]
-    distinct = sorted(total)
-    index = {w: i for i, w in enumerate(distinct)}
-    network = Network({w: i for i, w in enumerate(w for w in distinct if total[w] >= KNOWN)}, seed)
+    index: dict[str, int] = {}
+    documents = [np.array([index.setdefault(w, len(index)) for w in plain(t)], np.int32) for t in texts]
+    distinct = list(index)
+    found = np.zeros((2, len(distinct)))
+    for ids, y in zip(documents, labels):
+        found[int(y), np.unique(ids)] += 1
+    often = found.sum(axis=0) >= KNOWN
+    network = Network({distinct[i]: row for row, i in enumerate(np.flatnonzero(often))}, seed)
     hashes, starts = triples(distinct)
     table = (network.rows(distinct), hashes, starts, np.append(starts[1:], len(hashes)))
-    share = [np.array([c[w] + 0.5 for w in distinct]) / (np.sum(labels == y) + 1) for y, c in enumerate(found)]
-    odds = np.where([total[w] >= KNOWN for w in distinct], np.log(share[1] / share[0]), 0)
+    share = (found + 0.5) / (np.array([[np.sum(labels == y)] for y in (0, 1)]) + 1)
+    odds = np.where(often, np.log(share[1] / share[0]), 0)
 
     rows, owner = [], []
-    for i, words in enumerate(documents):
-        ids = np.array([index[w] for w in words] + [-1] * WINDOW, np.int64)
-        if words:
-            each = ids[windows(len(words))[:, None] + np.arange(WINDOW)]
+    for i, ids in enumerate(documents):
+        if len(ids):
+            each = np.append(ids, np.full(WINDOW, -1, np.int32))[windows(len(ids))[:, None] + np.arange(WINDOW)]
             rows.append(each)
             owner += [i] * len(each)
     every, owner = np.concatenate(rows).T, np.array(owner)
