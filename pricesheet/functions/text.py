@@ -33,6 +33,11 @@ def collapse_whitespace(c: Column) -> Column:
     return strip(F.regexp_replace(c, r"(?U)\s{2,}", " "))
 
 
+def single_spaced(c: Column) -> Column:
+    """Strip, and make every run of whitespace inside one space."""
+    return strip(F.regexp_replace(c, f"[{WHITESPACE}]+", " "))
+
+
 def normalize_text(c: Column) -> Column:
     """NULL becomes empty text; the rest is stripped and lower-cased."""
     return F.lower(strip(F.coalesce(c, F.lit(""))))

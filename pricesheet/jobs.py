@@ -302,6 +302,12 @@ def undated_price_columns(spark: SparkSession, folder: str) -> DataFrame:
     return audit.undated_price_columns(b.catalog, _quotes(b))
 
 
+def stale_price_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Price columns more than twelve months old at the run date, with their quote counts."""
+    b = Batch.open(spark, folder)
+    return audit.stale_price_columns(b.catalog, b.quotes, b.stamp)
+
+
 def price_column_yield(spark: SparkSession, folder: str) -> DataFrame:
     """Per price column: filled cells, kept quotes and rejections by reason."""
     b = Batch.open(spark, folder)
@@ -355,12 +361,6 @@ def resolve_ids(spark: SparkSession, folder: str) -> DataFrame:
     return wh.resolve_ids(_quotes(b), s, p)
 
 
-def warehouse_load_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The warehouse quote table after loading this batch, unless it was loaded already."""
-    b = Batch.open(spark, folder)
-    return wh.append_new_batch(b.tables.quote_history, wh.to_staging(_quotes(b)))
-
-
 def dedupe_quote_history(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse quote table without rows of batches loaded twice."""
     return wh.dedupe_quote_history(Batch.open(spark, folder).tables.quote_history)
@@ -377,6 +377,17 @@ def restate_history_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     return wh.restate_history_suppliers(b.tables.quote_history, b.last_aliases)
 
 
+def price_validity_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """From when to when each loaded price held, per product, supplier and channel."""
+    return wh.price_validity_periods(Batch.open(spark, folder).tables.quote_history)
+
+
+def recover_missing_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Product codes found by name and pack size for quoted rows that lack one."""
+    b = Batch.open(spark, folder)
+    return wh.recover_missing_codes(b.quote_rows, b.tables.product_dim, b.products)
+
+
 # ---- proposals for review -------------------------------------------------------
 
 
@@ -410,3 +421,8 @@ def supplier_price_changes(spark: SparkSession, folder: str) -> DataFrame:
 def channel_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per sheet and supplier, quotes by channel: which offers are plain, tender or short-dated."""
     return offers.channel_mix(Batch.open(spark, folder).quotes)
+
+
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes far from their product's median price, such as slipped decimal points."""
+    return offers.price_outliers(Batch.open(spark, folder).quotes)

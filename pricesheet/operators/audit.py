@@ -315,6 +315,23 @@ def undated_price_columns(catalog: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def stale_price_columns(catalog: DataFrame, quotes: DataFrame, stamp: RunStamp, months: int = 12) -> DataFrame:
+    """Price columns whose valid-from month lies more than ``months`` before the run's, with their quotes.
+
+    Calendar months are counted, whatever the day. Undated columns are left to ``undated_price_columns``.
+    """
+    run_month = stamp.run_ts.year * 12 + stamp.run_ts.month
+    old = F.lit(run_month) - (F.year("valid_from") * 12 + F.month("valid_from"))
+    attributes = ["sheet_id", "header", "supplier", "channel", "valid_from", "months_old"]
+    return (
+        catalog.withColumn("months_old", old.cast("long"))
+        .filter(F.col("months_old") > months)
+        .select(*attributes)
+        .join(quotes_per_column(quotes), ["sheet_id", "header"], "left")
+        .select(*attributes, F.coalesce(F.col("quotes"), F.lit(0)).cast("long").alias("quotes"))
+    )
+
+
 def price_column_yield(catalog: DataFrame, price_values: DataFrame) -> DataFrame:
     """Per price column: filled cells, kept quotes and rejected cells by reason."""
     r = price_values.select("sheet_id", "header", price_reason(F.col("raw")).alias("reason"))

@@ -7,9 +7,10 @@ same rows and a batch is never appended twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricesheet.functions.text import single_spaced, strip
 from pricesheet.operators.catalog import resolve_supplier_channel
 
 STAGING_COLUMNS = [
@@ -65,30 +66,48 @@ def upsert_suppliers(supplier_dim: DataFrame, supplier_names: DataFrame) -> Data
     )
 
 
-def resolve_ids(quotes: DataFrame, suppliers_table: DataFrame, products_table: DataFrame) -> DataFrame:
-    """Warehouse supplier and product ids of each quote, by exact name and key; NULL when new.
+def match_key(value: Column, *row: str) -> Column:
+    """``value`` as a join key. A row without a value gets a key of its own, made from the columns
+    ``row``: it matches nothing, and such rows spread over all partitions instead of filling one."""
+    return F.coalesce(F.concat(F.lit("="), value), F.concat_ws(":", F.lit("row"), *row))
+
+
+def with_ids(quotes: DataFrame, suppliers_table: DataFrame, products_table: DataFrame) -> DataFrame:
+    """Add ``supplier_id`` and ``product_id`` to each quote, by exact name and key; NULL when unknown.
 
-    Both lookups have one row per key, so a quote is never multiplied.
+    Both lookups have one row per key, so a quote is never multiplied. An empty supplier has no id.
     """
-    s = suppliers_table.select(F.col("name").alias("supplier"), "supplier_id")
-    p = products_table.select("pip_code", "product_id")
+    s = suppliers_table.filter(F.col("name") != "").select(F.col("name").alias("supplier"), "supplier_id")
+    p = products_table.select(F.concat(F.lit("="), F.col("pip_code")).alias("code"), "product_id")
     return (
-        quotes.select("sheet_id", "row_no", "source_column", "supplier", "pip_code")
+        quotes.withColumn("code", match_key(F.col("pip_code"), "sheet_id", "row_no"))
         .join(s, "supplier", "left")
-        .join(p, "pip_code", "left")
-        .select("sheet_id", "row_no", "source_column", "supplier_id", "product_id")
+        .join(p, "code", "left")
+        .drop("code")
+    )
+
+
+def resolve_ids(quotes: DataFrame, suppliers_table: DataFrame, products_table: DataFrame) -> DataFrame:
+    """Warehouse supplier and product ids of each quote, one row per quote."""
+    keys = quotes.select("sheet_id", "row_no", "source_column", "supplier", "pip_code")
+    return with_ids(keys, suppliers_table, products_table).select(
+        "sheet_id", "row_no", "source_column", "supplier_id", "product_id"
     )
 
 
 def to_staging(quotes: DataFrame) -> DataFrame:
-    """Quotes in the warehouse staging schema; prices become decimal(38,18), rounded half-up."""
-    return quotes.select(*STAGING_COLUMNS[:-1], F.col("quoted_price").cast(STAGING_PRICE_TYPE).alias("quoted_price"))
+    """Quotes in the warehouse staging schema; prices become decimal(38,18), rounded half-up.
 
+    Prices too large for that type are left out here; ``oversize_quotes`` lists them.
+    """
+    price = F.col("quoted_price").try_cast(STAGING_PRICE_TYPE)
+    return quotes.select(*STAGING_COLUMNS[:-1], price.alias("quoted_price")).filter(F.col("quoted_price").isNotNull())
 
-def append_new_batch(history: DataFrame, staged: DataFrame) -> DataFrame:
-    """The quote table after loading ``staged``: unchanged history plus staged rows whose batch is new."""
-    loaded = history.select("batch_id").distinct()
-    return history.select(*STAGING_COLUMNS).unionByName(staged.join(loaded, "batch_id", "left_anti").select(*STAGING_COLUMNS))
+
+def oversize_quotes(quotes: DataFrame) -> DataFrame:
+    """Quotes whose price does not fit the staging type, with the reason, for buyers to check."""
+    fits = F.col("quoted_price").try_cast(STAGING_PRICE_TYPE).isNotNull()
+    return quotes.filter(~fits).withColumn("reason", F.lit("too_large"))
 
 
 def dedupe_quote_history(history: DataFrame) -> DataFrame:
@@ -138,3 +157,59 @@ def restate_history_suppliers(history: DataFrame, last_aliases: DataFrame) -> Da
         F.col("rows").cast("long").alias("rows"),
     )
 
+
+def price_validity_periods(history: DataFrame) -> DataFrame:
+    """The price in force over time, per product key, supplier and channel.
+
+    A quote holds from its valid-from date, or from its quote date when undated.
+    Of several quotes with one start, the latest quoted wins, then the greatest
+    batch id, then the lowest price. Equal prices in a row form one period, which
+    ends on the day the next one starts; the last has no end. Quotes are reduced
+    to one row per start date before any series is ordered.
+    """
+    series = ["pip_code", "supplier", "channel"]
+    latest = F.max(F.struct("quoted_on", "batch_id", (-F.col("quoted_price")).alias("least")))
+    starts = (
+        history.filter(F.col("pip_code").isNotNull())
+        .groupBy(*series, F.coalesce("valid_from", "quoted_on").alias("starts_on"))
+        .agg(latest.alias("w"))
+        .select(*series, "starts_on", (-F.col("w.least")).cast(STAGING_PRICE_TYPE).alias("quoted_price"))
+    )
+    in_order = Window.partitionBy(*series).orderBy("starts_on")
+    changed = ~F.col("quoted_price").eqNullSafe(F.lag("quoted_price").over(in_order))
+    periods = starts.withColumn("changed", changed).filter("changed")
+    return periods.select(*series, "starts_on", F.lead("starts_on").over(in_order).alias("ends_on"), "quoted_price")
+
+
+def recover_missing_codes(quote_rows: DataFrame, product_dim: DataFrame, product_rows: DataFrame) -> DataFrame:
+    """Product codes for quoted sheet rows that lack one, found by name and pack size.
+
+    Names agree whatever their case and spacing; pack sizes agree once stripped
+    and without a final ``.0``. Codes are sought among the warehouse products and
+    this batch's. ``n_codes`` counts the codes found; ``pip_code`` is filled only
+    when there is exactly one. Rows without a name find none.
+    """
+    name = F.nullif(F.lower(single_spaced(F.col("name"))), F.lit(""))
+    pack = F.regexp_replace(strip(F.col("pack_size")), r"^([0-9]+)\.0$", "$1")
+    # A missing pack size equals only a missing one, so the two cases are told apart in the key.
+    item = F.concat(name, F.lit("\n"), F.coalesce(F.concat(F.lit("="), pack), F.lit("")))
+    columns = ["pip_code", "name", "pack_size"]
+    known = product_dim.select(*columns).unionByName(product_rows.select(*columns))
+    codes = (
+        known.select(F.concat(F.lit("="), item).alias("item"), "pip_code")
+        .filter(F.col("item").isNotNull() & F.col("pip_code").isNotNull())
+        .distinct()
+        .groupBy("item")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("pip_code").alias("code"))
+    )
+    rows = quote_rows.filter(F.col("pip_code").isNull() & (F.size("entries") > 0)).select(
+        "sheet_id", "row_no", F.col("product_name").alias("name"), "pack_size"
+    )
+    return rows.withColumn("item", match_key(item, "sheet_id", "row_no")).join(codes, "item", "left").select(
+        "sheet_id",
+        "row_no",
+        F.col("name").alias("product_name"),
+        "pack_size",
+        F.coalesce("n", F.lit(0)).cast("long").alias("n_codes"),
+        F.when(F.col("n") == 1, F.col("code")).alias("pip_code"),
+    )

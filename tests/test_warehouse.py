@@ -16,6 +16,7 @@ import pandas as pd
 import pytest
 
 from pricesheet import jobs
+from pricesheet.plans import warehouse_load
 
 
 def nulls_first(v):
@@ -110,7 +111,7 @@ def test_warehouse_load_batch(spark, folder):
     quotes = jobs.price_quotes(spark, folder).collect()
     if quotes and quotes[0].batch_id not in set(history.batch_id):
         want += [tuple(getattr(q, c) for c in columns) for q in quotes]
-    got = jobs.warehouse_load_batch(spark, folder)
+    got = warehouse_load.warehouse_load_batch_job(spark, folder)
     assert got.columns == columns
     assert counted(tuple(r) for r in got.collect()) == counted(want)
 
