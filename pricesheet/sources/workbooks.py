@@ -1,38 +1,54 @@
-"""Excel workbooks (.xlsx): read a folder of uploaded workbooks into header and cell tables,
-and write sheets back out as workbooks.
-
-An .xlsx file is a zip archive and cannot be split, so parallelism is across
-files: Spark lists and loads the files (``binaryFile``) and each task decodes
-its files with the standard library, streaming the sheet XML with ``iterparse``
-and emitting cells in Arrow batches. The first row holds the headers; body rows
-are numbered from 1 below it. Shared strings, inline strings, formula results
-and booleans are read as text; error cells are empty.
+"""Excel workbooks (.xlsx): read uploaded workbooks into header and cell tables, and write sheets
+out as workbooks.
+
+Uploads are listed in a table: which sheet, which file below the folder, which
+worksheet in it. Each task opens its files where they lie, on any file system
+that pyarrow knows, and streams the named worksheet's XML, so neither a file's
+content nor a whole sheet is shuffled or held in memory. Every file is decoded
+once, into a table that headers and cells are both read from. The first row
+holds the headers; body rows are numbered from 1 below it. Shared strings, inline
+strings, formula results and booleans are read as text; error cells are empty.
 """
 
 from __future__ import annotations
 
-import io
-import os
 import posixpath
 import re
+import uuid
 import zipfile
 from collections.abc import Iterator
+from itertools import chain, groupby
+from urllib.parse import quote
 from xml.etree.ElementTree import iterparse
-from xml.sax.saxutils import escape
+from xml.sax.saxutils import escape, quoteattr
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _NS_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _NS_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-_CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
-
-DECODED_SCHEMA = "sheet_id long, row_no long, col_no int, cell string"
+_COLUMN_LETTERS = re.compile(r"[A-Z]+")
+# Characters that XML cannot hold are written as _xHHHH_; text that looks like that has its first _ written so.
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_TO_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+
+CELL_SCHEMA = "sheet_id long, row_no long, col_no int, cell string"
+UPLOAD_SCHEMA = "sheet_id long, path string, sheet_name string, first_row long"
+ROWS_PER_WORKBOOK = 1_000_000
 _BATCH = 20_000
 
 
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``folder`` (a path or URI) and its path there."""
+    scheme, colon, rest = folder.partition(":")
+    if not colon or scheme == "file":
+        return fs.LocalFileSystem(), "/" + (rest if colon else folder).strip("/")
+    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest.rstrip('/'))}")
+
+
 def column_index(letters: str) -> int:
     """0-based column number of spreadsheet column letters (A is 0, Z is 25, AA is 26)."""
     n = 0
@@ -68,6 +84,13 @@ def _sheet_part(zf: zipfile.ZipFile, sheet_name: str) -> str | None:
     return None
 
 
+def _plain_text(el) -> str:
+    """The text of a string item, its formatted runs joined; reading aids beside it are left out."""
+    parts = [el, *el.findall(f"{_NS_MAIN}r")]
+    text = "".join(t.text or "" for part in parts for t in part.findall(f"{_NS_MAIN}t"))
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), text)
+
+
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
@@ -75,7 +98,7 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     with zf.open("xl/sharedStrings.xml") as f:
         for _, el in iterparse(f):
             if el.tag == f"{_NS_MAIN}si":
-                out.append("".join(t.text or "" for t in el.iter(f"{_NS_MAIN}t")))
+                out.append(_plain_text(el))
                 el.clear()
     return out
 
@@ -83,181 +106,185 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
 def _cell_text(el, shared: list[str]) -> str | None:
     kind = el.get("t")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in el.iter(f"{_NS_MAIN}t"))
+        item = el.find(f"{_NS_MAIN}is")
+        return None if item is None else _plain_text(item)
     v = el.find(f"{_NS_MAIN}v")
-    if v is None or v.text is None:
+    if v is None or v.text is None or kind == "e":
         return None
     if kind == "s":
         return shared[int(v.text)]
-    if kind == "e":
-        return None
     if kind == "b":
         return "True" if v.text == "1" else "False"
     return v.text
 
 
-def decode_workbook(content: bytes, sheet_name: str) -> Iterator[tuple[int, int, str]]:
-    """Yield ``(row, col, text)`` of the named sheet, rows and columns 0-based, empty cells skipped."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+def decode_workbook(file, sheet_name: str) -> Iterator[tuple[int, int, str]]:
+    """Yield ``(row, col, text)`` of the named worksheet, rows and columns 0-based, empty cells skipped.
+
+    Rows and cells that don't say where they are follow the one before.
+    """
+    with zipfile.ZipFile(file) as zf:
         part = _sheet_part(zf, sheet_name)
         if part is None:
-            return
+            raise ValueError(f"the workbook has no worksheet named {sheet_name!r}")
         shared = _shared_strings(zf)
         with zf.open(part) as f:
-            for _, el in iterparse(f):
-                if el.tag == f"{_NS_MAIN}c":
-                    m = _CELL_REF.fullmatch(el.get("r") or "")
+            row, col, body = -1, -1, None
+            for event, el in iterparse(f, ("start", "end")):
+                if event == "start":
+                    if el.tag == f"{_NS_MAIN}row":
+                        row, col = int(el.get("r") or row + 2) - 1, -1
+                    elif el.tag == f"{_NS_MAIN}sheetData":
+                        body = el
+                elif el.tag == f"{_NS_MAIN}c":
+                    letters = _COLUMN_LETTERS.match(el.get("r") or "")
+                    col = column_index(letters[0]) if letters else col + 1
                     text = _cell_text(el, shared)
-                    if m and text is not None and text != "":
-                        yield int(m.group(2)) - 1, column_index(m.group(1)), text
-                    el.clear()
+                    if text:
+                        yield row, col, text
                 elif el.tag == f"{_NS_MAIN}row":
-                    el.clear()
+                    body.clear()
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for sheet_id, sheet_name, content in zip(pdf["sheet_id"], pdf["sheet_name"], pdf["content"]):
-            buf = []
-            for row, col, text in decode_workbook(content, sheet_name):
-                buf.append((sheet_id, row, col, text))
-                if len(buf) >= _BATCH:
-                    yield pd.DataFrame(buf, columns=["sheet_id", "row_no", "col_no", "cell"])
-                    buf = []
-            if buf:
-                yield pd.DataFrame(buf, columns=["sheet_id", "row_no", "col_no", "cell"])
+def _sheet_records(file, sheet_name: str, first_row: int) -> Iterator[tuple[int, int, str | None]]:
+    """Headers as row None and body cells by row number; each column without a header gives a null one."""
+    headed, width = set(), 0
+    for row, col, text in decode_workbook(file, sheet_name):
+        width = max(width, col + 1)
+        if row == 0:
+            headed.add(col)
+        yield (None if row == 0 else first_row + row), col, text
+    for col in range(width):
+        if col not in headed:
+            yield None, col, None
 
 
-def read_workbooks(spark: SparkSession, path: str, sheet_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decode ``<sheet_id>.xlsx`` files under ``path``, reading the sheet named in ``sheet_files``.
-
-    Returns ``(sheet_headers, sheet_cells)``: headers from the first row, cells of
-    the rows below with ``row_no`` counted from 1.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
-    files = files.select(
-        F.regexp_extract("path", r"([0-9]+)\.xlsx$", 1).cast("long").alias("sheet_id"), "content"
-    )
-    named = files.join(sheet_files.select("sheet_id", "sheet_name"), "sheet_id", "inner")
-    decoded = named.repartition(F.col("sheet_id")).mapInPandas(_decode_batches, DECODED_SCHEMA)
-    headers = decoded.filter(F.col("row_no") == 0).select("sheet_id", "col_no", F.col("cell").alias("header"))
-    cells = decoded.filter(F.col("row_no") > 0)
-    return headers, cells
-
-
-_CONTENT_TYPES = (
-    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-    '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
-    '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-    '<Default Extension="xml" ContentType="application/xml"/>'
-    '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
-    '<Override PartName="/xl/worksheets/sheet1.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-    "</Types>"
-)
-_ROOT_RELS = (
-    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-    '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument" Target="xl/workbook.xml"/>'
-    "</Relationships>"
-)
-_WORKBOOK_RELS = (
-    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-    '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet1.xml"/>'
-    "</Relationships>"
-)
-
-
-def _workbook_xml(sheet_name: str) -> str:
-    return (
-        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-        '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
-        'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
-        f'<sheets><sheet name="{escape(sheet_name, {chr(34): "&quot;"})}" sheetId="1" r:id="rId1"/></sheets></workbook>'
-    )
+def _decode_batches(folder: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, base = open_folder(folder)
 
+        def table(records):
+            out = pd.DataFrame(records, columns=["sheet_id", "row_no", "col_no", "cell"])
+            return out.astype({"row_no": "Int64"})
 
-class _WorkbookWriter:
-    """Writes one single-sheet workbook, streaming rows into the sheet XML."""
-
-    def __init__(self, path: str, sheet_name: str):
-        self.zf = zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED)
-        self.sheet_name = sheet_name
-        self.f = self.zf.open("xl/worksheets/sheet1.xml", "w")
-        self.row = None
-        self.cells = 0
-        self._w('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>')
-        self._w('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>')
-
-    def _w(self, s: str) -> None:
-        self.f.write(s.encode("utf-8"))
-
-    def cell(self, row: int, col: int, text: str) -> None:
-        if row != self.row:
-            if self.row is not None:
-                self._w("</row>")
-            self._w(f'<row r="{row + 1}">')
-            self.row = row
-        ref = f"{column_letters(col)}{row + 1}"
-        self._w(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(text)}</t></is></c>')
-        self.cells += 1
-
-    def close(self) -> int:
-        if self.row is not None:
-            self._w("</row>")
-        self._w("</sheetData></worksheet>")
-        self.f.close()
-        self.zf.writestr("[Content_Types].xml", _CONTENT_TYPES)
-        self.zf.writestr("_rels/.rels", _ROOT_RELS)
-        self.zf.writestr("xl/workbook.xml", _workbook_xml(self.sheet_name))
-        self.zf.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        self.zf.close()
-        return self.cells
-
-
-def _write_batches(out_dir: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(out_dir, exist_ok=True)
-        writer, current, done = None, None, []
         for pdf in batches:
-            for sheet_id, sheet_name, row, col, text in zip(pdf["sheet_id"], pdf["sheet_name"], pdf["row_no"], pdf["col_no"], pdf["cell"]):
-                if sheet_id != current:
-                    if writer is not None:
-                        done.append((current, writer.close()))
-                    writer = _WorkbookWriter(os.path.join(out_dir, f"{sheet_id}.xlsx"), sheet_name)
-                    current = sheet_id
-                if text is not None and text != "":
-                    writer.cell(int(row), int(col), text)
-        if writer is not None:
-            done.append((current, writer.close()))
-        yield pd.DataFrame(done, columns=["sheet_id", "cells"])
+            for upload in pdf.itertuples(index=False):
+                buf = []
+                with files.open_input_file(f"{base}/{upload.path}") as file:
+                    for record in _sheet_records(file, upload.sheet_name, upload.first_row):
+                        buf.append((upload.sheet_id, *record))
+                        if len(buf) >= _BATCH:
+                            yield table(buf)
+                            buf = []
+                if buf:
+                    yield table(buf)
 
     return run
 
 
-def local_folder(uri: str) -> str:
-    """The local path of a ``file:`` URI or plain path; workbooks are written with Python file I/O."""
-    if uri.startswith("file:"):
-        return "/" + uri[len("file:"):].lstrip("/")
-    if "://" in uri:
-        raise ValueError(f"workbooks can only be written to a locally mounted folder, not {uri}")
-    return uri
+def read_workbooks(spark: SparkSession, folder: str, uploads: DataFrame, decoded: str) -> tuple[DataFrame, DataFrame]:
+    """Decode the workbooks that ``uploads`` lists, once, into a table at the new path ``decoded``.
+
+    ``uploads`` has one row per workbook: ``sheet_id``, ``path`` below ``folder``,
+    ``sheet_name`` and ``first_row``, the number of body rows in earlier workbooks
+    when a long sheet goes on in several (else 0). A missing file or worksheet
+    stops the job. Returns ``(sheet_headers, sheet_cells)``; a column without a
+    header text has a null header.
+    """
+    # Few small rows stand for much work, so their number of tasks is set and not left to their size.
+    tasks = spark.sparkContext.defaultParallelism * 4
+    listed = uploads.select("sheet_id", "path", "sheet_name", "first_row").repartition(tasks)
+    listed.mapInPandas(_decode_batches(folder), CELL_SCHEMA).write.parquet(decoded)
+    records = spark.read.schema(CELL_SCHEMA).parquet(decoded)
+    headers = records.filter(F.col("row_no").isNull()).select("sheet_id", "col_no", F.col("cell").alias("header"))
+    # A column unnamed in one workbook of a sheet may be named in another.
+    headers = headers.groupBy("sheet_id", "col_no").agg(F.max("header").alias("header"))
+    return headers, records.filter(F.col("row_no").isNotNull())
+
+
+_XML = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+_OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_PARTS = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+_SHEET_START = f'{_XML}<worksheet xmlns="{_NS_MAIN[1:-1]}"><sheetData>'
+_SHEET_END = "</sheetData></worksheet>"
+
+
+def _package_parts(sheet_names: list[str]) -> dict[str, str]:
+    """The parts of a workbook that say which worksheets it has, by their place in the archive."""
+    numbered = list(enumerate(sheet_names, 1))
+    relations = f'{_XML}<Relationships xmlns="{_NS_PKG_REL[1:-1]}">'
+    return {
+        "[Content_Types].xml": f'{_XML}<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+        '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+        f'<Override PartName="/xl/workbook.xml" ContentType="{_PARTS}.sheet.main+xml"/>'
+        + "".join(f'<Override PartName="/xl/worksheets/sheet{i}.xml" ContentType="{_PARTS}.worksheet+xml"/>' for i, _ in numbered)
+        + "</Types>",
+        "_rels/.rels": f'{relations}<Relationship Id="rId1" Type="{_OFFICE}/officeDocument" Target="xl/workbook.xml"/></Relationships>',
+        "xl/workbook.xml": f'{_XML}<workbook xmlns="{_NS_MAIN[1:-1]}" xmlns:r="{_OFFICE}"><sheets>'
+        + "".join(f'<sheet name={quoteattr(name)} sheetId="{i}" r:id="rId{i}"/>' for i, name in numbered)
+        + "</sheets></workbook>",
+        "xl/_rels/workbook.xml.rels": relations
+        + "".join(f'<Relationship Id="rId{i}" Type="{_OFFICE}/worksheet" Target="worksheets/sheet{i}.xml"/>' for i, _ in numbered)
+        + "</Relationships>",
+    }
+
+
+def write_workbook(file, sheet_name: str, cells: Iterator[tuple[int, int, str]]) -> None:
+    """Write ``(row, col, text)`` cells, in order, as the second worksheet of a workbook; the first is empty."""
+    cover = "Cover" if sheet_name.strip().lower() != "cover" else "Front"
+    with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as zf:
+        for name, xml in _package_parts([cover, sheet_name]).items():
+            zf.writestr(name, xml)
+        zf.writestr("xl/worksheets/sheet1.xml", _SHEET_START + _SHEET_END)
+        with zf.open("xl/worksheets/sheet2.xml", "w") as part:
+            part.write(_SHEET_START.encode())
+            current = None
+            for row, col, text in cells:
+                if row != current:
+                    part.write(f"{'' if current is None else '</row>'}<row r=\"{row + 1}\">".encode())
+                    current = row
+                text = escape(_TO_ESCAPE.sub(lambda m: f"_x{ord(m[0]):04X}_", text))
+                part.write(f'<c r="{column_letters(col)}{row + 1}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'.encode())
+            part.write((("" if current is None else "</row>") + _SHEET_END).encode())
+
+
+def _write_batches(folder: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, base = open_folder(folder)
+        records = (r for pdf in batches for r in pdf.itertuples(index=False))
+        done = []
+        for (sheet_id, part), group in groupby(records, key=lambda r: (r.sheet_id, r.part)):
+            first = next(group)
+            path = f"{sheet_id}/{part}/{first.file_name}"
+            files.create_dir(f"{base}/{sheet_id}/{part}")
+            # A task that is run again replaces the file as a whole.
+            attempt = f"{base}/{sheet_id}/{part}/{uuid.uuid4().hex}.part"
+            with files.open_output_stream(attempt) as file:
+                write_workbook(file, first.sheet_name, ((int(r.place), int(r.col_no), r.cell) for r in chain([first], group) if r.cell))
+            files.move(attempt, f"{base}/{path}")
+            done.append((sheet_id, path, first.sheet_name, part * ROWS_PER_WORKBOOK))
+        yield pd.DataFrame(done, columns=["sheet_id", "path", "sheet_name", "first_row"])
+
+    return run
 
 
-def write_workbooks(sheet_files: DataFrame, sheet_headers: DataFrame, sheet_cells: DataFrame, out_dir: str) -> int:
-    """Write each sheet as ``<out_dir>/<sheet_id>.xlsx``: headers in the first row, body rows below.
+def write_workbooks(sheet_files: DataFrame, sheet_headers: DataFrame, sheet_cells: DataFrame, folder: str) -> DataFrame:
+    """Write each sheet as a workbook under its own file name, in a folder of its own below ``folder``.
 
-    Records are partitioned by sheet and sorted within partitions, so each
-    workbook is streamed by one task without holding the sheet in memory.
-    ``out_dir`` must be a folder the executors can write to. Returns the number
-    of workbooks written.
+    Headers go in the first row and body rows below, at their row numbers. Rows
+    beyond ``ROWS_PER_WORKBOOK`` go on in a further workbook with the same
+    headers. Records are sorted within partitions, so a workbook is streamed by
+    one task. Returns the uploads as ``read_workbooks`` takes them.
     """
-    header_rows = sheet_headers.select("sheet_id", F.lit(0).cast("long").alias("row_no"), "col_no", F.col("header").alias("cell"))
-    records = header_rows.unionByName(sheet_cells.select("sheet_id", "row_no", "col_no", "cell").dropDuplicates(["sheet_id", "row_no", "col_no"]))
-    records = records.join(sheet_files.select("sheet_id", "sheet_name"), "sheet_id", "inner")
-    written = (
-        records.repartition("sheet_id")
-        .sortWithinPartitions("sheet_id", "row_no", "col_no")
-        .mapInPandas(_write_batches(local_folder(out_dir)), "sheet_id long, cells long")
+    part = F.floor((F.col("row_no") - 1) / ROWS_PER_WORKBOOK).cast("long")
+    cells = sheet_cells.dropDuplicates(["sheet_id", "row_no", "col_no"]).withColumn("part", part)
+    body = cells.select("sheet_id", "part", (F.col("row_no") - F.col("part") * ROWS_PER_WORKBOOK).alias("place"), "col_no", "cell")
+    parts = sheet_files.select("sheet_id").join(body.select("sheet_id", "part").distinct(), "sheet_id", "left").fillna(0, "part")
+    headers = parts.join(sheet_headers, "sheet_id", "left").select(
+        "sheet_id", "part", F.lit(0).cast("long").alias("place"), F.coalesce("col_no", F.lit(0)).alias("col_no"), F.col("header").alias("cell")
     )
-    return written.count()
+    records = headers.unionByName(body).join(sheet_files.select("sheet_id", "file_name", "sheet_name"), "sheet_id")
+    placed = records.repartition("sheet_id", "part").sortWithinPartitions("sheet_id", "part", "place", "col_no")
+    listed = f"{folder.rstrip('/')}/uploads"
+    placed.mapInPandas(_write_batches(folder), UPLOAD_SCHEMA).write.parquet(listed)
+    return sheet_files.sparkSession.read.schema(UPLOAD_SCHEMA).parquet(listed)
