@@ -202,8 +202,6 @@ def canonical_cell_text(spark: SparkSession, folder: str) -> DataFrame:
     return u.select("sheet_id", "row_no", "header", canonical_text(F.col("raw")).alias("text"))
 
 
-
-
 # ---- dimensions ----------------------------------------------------------------
 
 
@@ -248,7 +246,7 @@ def product_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def column_signature(spark: SparkSession, folder: str) -> DataFrame:
     """MD5 fingerprint of each price column's full content in row order."""
     b = Batch.open(spark, folder)
-    return audit.column_signature(canonical_cell_text(spark, folder), b.catalog)
+    return audit.column_signature(b.tables.sheet_cells, rw.price_cell_values(b.tables.sheet_cells, b.catalog), b.catalog)
 
 
 def duplicate_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,57 +27,62 @@ from pricesheet.operators.rows import cell_values
 # ---- column signatures and duplicate columns ---------------------------------
 
 
-def _md5_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stream sorted ``(sheet_id, header, row_no, text)`` rows and emit one MD5 per column.
+_ROWS_AT_ONCE = 100_000
 
-    Rows of a column arrive contiguously and in row order, so the digest is
-    updated incrementally, one run of equal keys at a time, and a column is
-    never held in memory.
+
+def _md5_columns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Emit one MD5 per column from its filled cells ``(sheet_id, col_no, place, text)``, in order.
+
+    ``place`` counts the sheet's body rows from 0. Rows between two cells are
+    missing ones, whose markers are added here. Each column ends with a row
+    without text, placed after the sheet's last.
     """
-    sep = rules.SIGNATURE_SEPARATOR
-    key, digest = None, None
+    sep, missing = rules.SIGNATURE_SEPARATOR.encode(), rules.MISSING_MARKER.encode()
+    digest, at = hashlib.md5(), 0
     for pdf in batches:
-        if pdf.empty:
-            continue
-        keys = list(zip(pdf["sheet_id"].tolist(), pdf["header"].tolist()))
-        texts = pdf["text"].tolist()
-        out = []
-        start = 0
-        for i in range(1, len(keys) + 1):
-            if i < len(keys) and keys[i] == keys[start]:
-                continue
-            k = keys[start]
-            chunk = sep.join(texts[start:i])
-            if k != key:
-                if key is not None:
-                    out.append((key[0], key[1], digest.hexdigest()))
-                key, digest = k, hashlib.md5(chunk.encode("utf-8"))
+        done = []
+        for sheet_id, col_no, place, text in zip(pdf["sheet_id"], pdf["col_no"], pdf["place"], pdf["text"]):
+            while at < place:
+                n = min(place - at, _ROWS_AT_ONCE)
+                digest.update((sep if at else b"") + sep.join([missing] * n))
+                at += n
+            if text is not None:
+                digest.update((sep if at else b"") + text.encode())
+                at += 1
             else:
-                digest.update((sep + chunk).encode("utf-8"))
-            start = i
-        if out:
-            yield pd.DataFrame(out, columns=["sheet_id", "header", "signature"])
-    if key is not None:
-        yield pd.DataFrame([(key[0], key[1], digest.hexdigest())], columns=["sheet_id", "header", "signature"])
+                done.append((sheet_id, col_no, digest.hexdigest()))
+                digest, at = hashlib.md5(), 0
+        yield pd.DataFrame(done, columns=["sheet_id", "col_no", "signature"])
 
 
-def column_signature(canonical: DataFrame, catalog: DataFrame) -> DataFrame:
+def column_signature(sheet_cells: DataFrame, price_values: DataFrame, catalog: DataFrame) -> DataFrame:
     """MD5 of each price column's canonical texts joined with ``|`` in ascending row order.
 
     The digest is sequential by definition, so each column is hashed by one task,
-    streaming over its rows sorted on disk. Columns of a sheet with no body rows
-    get the digest of empty text. Returns ``sheet_id, header, signature``.
+    streaming over its filled cells sorted on disk. Missing cells are never
+    shuffled: a cell carries its row's place in the sheet, and the markers between
+    cells are added while hashing. Columns of a sheet with no body rows get the
+    digest of empty text. Returns ``sheet_id, header, signature``.
     """
-    sigs = (
-        canonical.select("sheet_id", "header", "row_no", "text")
-        .repartition("sheet_id", "header")
-        .sortWithinPartitions("sheet_id", "header", "row_no")
-        .mapInPandas(_md5_runs, "sheet_id long, header string, signature string")
+    rows = with_position(sheet_cells.select("sheet_id", "row_no").distinct(), "sheet_id", "row_no")
+    sheets = rows.groupBy("sheet_id").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("n"))
+    columns = catalog.select("sheet_id", "col_no", "header")
+    ends = columns.join(sheets, "sheet_id", "left").select(
+        "sheet_id", "col_no", F.coalesce("n", F.lit(0)).alias("place"), F.lit(None).cast("string").alias("text")
+    )
+    filled = (
+        price_values.select("sheet_id", "row_no", "col_no", strip(F.col("raw")).alias("text"))
+        .join(rows, ["sheet_id", "row_no"])
+        .join(sheets, "sheet_id")
+        .select("sheet_id", "col_no", (F.col("position") - F.col("first")).alias("place"), "text")
     )
-    empty = hashlib.md5(b"").hexdigest()
-    return catalog.select("sheet_id", "header").join(sigs, ["sheet_id", "header"], "left").select(
-        "sheet_id", "header", F.coalesce(F.col("signature"), F.lit(empty)).alias("signature")
+    digests = (
+        filled.unionByName(ends)
+        .repartition("sheet_id", "col_no")
+        .sortWithinPartitions("sheet_id", "col_no", "place")
+        .mapInPandas(_md5_columns, "sheet_id long, col_no int, signature string")
     )
+    return columns.join(digests, ["sheet_id", "col_no"]).select("sheet_id", "header", "signature")
 
 
 def _fingerprints(texts: DataFrame) -> DataFrame:
@@ -121,12 +126,18 @@ def duplicate_columns(price_values: DataFrame, catalog: DataFrame) -> DataFrame:
         .fillna({"n": 0, "h1": 0, "h2": 0})
     )
     members = _members(col_fp)
-    member_keys = members.select("sheet_id", "col_no", "rep_col_no")
-    member_texts = texts.join(member_keys, ["sheet_id", "col_no"], "inner")
-    rep_texts = texts.select("sheet_id", F.col("col_no").alias("rep_col_no"), "row_no", "text")
+    # A row holds at most one cell per column of its sheet, so these lists stay short.
+    same_row = (
+        texts.join(members.select("sheet_id", "col_no", "rep_col_no"), ["sheet_id", "col_no"])
+        .groupBy("sheet_id", "rep_col_no", "row_no")
+        .agg(
+            F.max(F.when(F.col("col_no") == F.col("rep_col_no"), F.col("text"))).alias("rep_text"),
+            F.collect_list(F.struct("col_no", "text")).alias("cells"),
+        )
+    )
     matched = (
-        member_texts.join(rep_texts, ["sheet_id", "rep_col_no", "row_no", "text"], "inner")
-        .groupBy("sheet_id", "col_no")
+        same_row.select("sheet_id", F.explode(F.filter("cells", lambda c: c["text"] == F.col("rep_text"))).alias("cell"))
+        .groupBy("sheet_id", F.col("cell.col_no").alias("col_no"))
         .agg(F.count(F.lit(1)).alias("matched"))
     )
     verified = (
