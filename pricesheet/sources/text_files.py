@@ -29,9 +29,9 @@ CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "nullValue": "", "dateForm
 MAPPING_CSV_FIELDS = {"Column": "header", "Bucket": "bucket", "Notes": "notes"}
 ALIAS_CSV_FIELDS = {"SourceColumn": "header", "ProposedSupplier": "alias_supplier", "ProposedChannel": "alias_channel"}
 
-STAGING_DDL = (
+QUOTE_CSV_SCHEMA = (
     "pip_code string, product_name string, pack_size string, supplier string, channel string, "
-    "source_column string, valid_from date, quoted_on date, batch_id string, quoted_price decimal(38,18)"
+    "source_column string, valid_from date, quoted_on date, batch_id string, quoted_price double"
 )
 
 
@@ -69,12 +69,12 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_staged_quotes(spark: SparkSession, path: str) -> DataFrame:
-    """A quote CSV loaded by position into the typed staging schema, failing on any malformed line."""
+def read_quote_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A quote CSV loaded by position, typed, failing on any malformed line."""
     return (
         spark.read.options(**CSV_READ_OPTIONS)
         .option("enforceSchema", "true")
-        .schema(STAGING_DDL)
+        .schema(QUOTE_CSV_SCHEMA)
         .csv(path)
     )
 
