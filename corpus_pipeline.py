@@ -32,9 +32,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     Rows without an id stay only if their whole group has none; one of them does.
     """
     groups = near_duplicates(docs).select("doc_id", "component_id")
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    # One key that is never null serves the join and the repeats, so texts are shuffled once.
+    key = "_" + max(docs.columns, key=len)  # longer than any column, so none has its name
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(name.alias(key)).distinct()
+    return docs.withColumn(key, name).join(first, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
