@@ -129,6 +129,24 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert len(left[2].split()) < 100
 
 
+def repeated_words(spark, texts):
+    """For each document, the places of its words inside repeated passages."""
+    found = defaultdict(set)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    for row in collected(repeats.find_repeats(docs)):
+        found[row["doc_id"]] |= set(range(row["start"], row["end"]))
+    return found
+
+
+def test_repeats_with_other_text_between_them_count_by_themselves(spark):
+    rng = np.random.default_rng(6)
+    make = lambda n: [f"w{i}" for i in rng.integers(0, 10**6, n)]
+    one, two, whole = make(60), make(60), make(120)
+    texts = [one + make(80) + two, make(10) + one + make(80) + two, whole, whole[:60] + make(100) + whole[60:]]
+    found = repeated_words(spark, texts)
+    assert found == {1: {*range(10, 70), *range(150, 210)}, 3: {*range(60), *range(160, 220)}}
+
+
 def test_contamination_equals_brute_force(spark):
     items = ["The quick, brown fox jumps over the lazy dog and then it sleeps for the night", "only four words here", "dog", "...", None, "é É ß ö ü a b c d e f"]
     texts = ["x " + items[0].upper() + " y", items[0][:40], "ONLY four-words here; hot dog", items[5], None, "", "the quick brown fox"]
