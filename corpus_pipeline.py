@@ -27,16 +27,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the least id; of rows that repeat that id, one.
+    """Of each group of near duplicates, the document with the least id; of rows that repeat its id and text, one.
 
-    Rows without an id stay only if their whole group has none; one of them does.
+    A document is known by its id and text together, so missing and repeated ids
+    cost no other text. One without an id stays only if its whole group has none.
     """
-    groups = near_duplicates(docs).select("doc_id", "component_id")
     # One key that is never null serves the join and the repeats, so texts are shuffled once.
     key = "_" + max(docs.columns, key=len)  # longer than any column, so none has its name
-    name = F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(name.alias(key)).distinct()
-    return docs.withColumn(key, name).join(first, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
+    own = F.xxhash64("doc_id", "text")
+    ranked = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", own.alias("key"))
+    groups = near_duplicates(docs.select(ranked.alias("doc_id"), "text"))
+    first = groups.where("doc_id.key = component_id.key").select(F.col("doc_id.key").alias(key)).distinct()
+    return docs.withColumn(key, own).join(first, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +47,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no passage with a benchmark item."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated").select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_found"]), "left_anti")
+    """Documents that share no passage with a benchmark item; each is judged by its text, whatever its id."""
+    own = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = find_contamination(own, read_table(spark, sf_dir, "benchmark")).where("contaminated").select(F.col("doc_id").alias("_found")).distinct()
+    return docs.join(found, F.xxhash64(docs["text"]) == found["_found"], "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
