@@ -147,6 +147,20 @@ def test_repeats_with_other_text_between_them_count_by_themselves(spark):
     assert found == {1: {*range(10, 70), *range(150, 210)}, 3: {*range(60), *range(160, 220)}}
 
 
+def test_a_repeat_made_of_lines_that_came_before_is_found_whole(spark):
+    rng = np.random.default_rng(7)
+    make = lambda n: [f"w{i}" for i in rng.integers(0, 10**6, n)]
+    texts, last = [], []
+    for _ in range(20):
+        lines = [make(18) for _ in range(3)]
+        texts += [make(30) + line + make(30) for line in lines]
+        passage = sum(lines, [])
+        texts += [make(40) + passage + make(40), make(20) + passage + make(20)]
+        last.append(len(texts) - 1)
+    found = repeated_words(spark, texts)
+    assert found == {i: set(range(20, 74)) for i in last}
+
+
 def test_contamination_equals_brute_force(spark):
     items = ["The quick, brown fox jumps over the lazy dog and then it sleeps for the night", "only four words here", "dog", "...", None, "é É ß ö ü a b c d e f"]
     texts = ["x " + items[0].upper() + " y", items[0][:40], "ONLY four-words here; hot dog", items[5], None, "", "the quick brown fox"]
