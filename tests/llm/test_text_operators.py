@@ -161,6 +161,22 @@ def test_a_repeat_made_of_lines_that_came_before_is_found_whole(spark):
     assert found == {i: set(range(20, 74)) for i in last}
 
 
+@pytest.mark.parametrize("changed", [5, 6, 8, 10, None])
+def test_changed_repeats_are_found(spark, changed):
+    """Every n-th word of a passage differs, or a fifth or less of them anywhere; all those pairs agree in 0.8 or more."""
+    rng = np.random.default_rng(8)
+    make = lambda n: [f"w{i}" for i in rng.integers(0, 10**6, n)]
+    texts = []
+    for n in range(60, 160):
+        passage = make(n)
+        at = set(range(changed - 1, n, changed)) if changed else set(rng.choice(n, rng.integers(0, n // 5), replace=False))
+        texts += [make(50) + passage + make(50), make(50) + [make(1)[0] if i in at else w for i, w in enumerate(passage)] + make(50)]
+    found = repeated_words(spark, texts)
+    assert all(i % 2 and min(own) >= 48 for i, own in found.items())
+    whole = [len(found[i]) > 0.9 * (len(texts[i]) - 100) for i in range(1, len(texts), 2)]
+    assert np.mean(whole) >= (0.99 if changed else 0.95)
+
+
 def test_contamination_equals_brute_force(spark):
     items = ["The quick, brown fox jumps over the lazy dog and then it sleeps for the night", "only four words here", "dog", "...", None, "é É ß ö ü a b c d e f"]
     texts = ["x " + items[0].upper() + " y", items[0][:40], "ONLY four-words here; hot dog", items[5], None, "", "the quick brown fox"]
