@@ -231,6 +231,25 @@ def test_licenses_in_other_spellings(spark):
     assert found == {(0, 0, "MIT"), (1, 2, "MIT"), (2, 0, "CC-BY-NC-4.0")}
 
 
+def test_full_licenses_and_standard_headers(spark):
+    apache = (license_scans.TEXTS / "Apache-2.0.txt").read_text()
+    bsd = (license_scans.TEXTS / "BSD-3-Clause.txt").read_text()
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,"""
+    others = {"the University": "the copyright holder", "its contributors": "its\ncontributors", "THE REGENTS AND": "THE COPYRIGHT HOLDERS AND", "THE REGENTS OR": "THE COPYRIGHT OWNER OR", "1. ": "* ", "2. ": "* ", "3. ": "* "}
+    for old, new in others.items():
+        bsd = bsd.replace(old, new)
+    texts = [apache, apache[: apache.index("APPENDIX")], "BSD 3-Clause License\n\n" + bsd, "import os\n" + gpl, '/*\n * Licensed under the Apache License, Version 2.0 (the "License");\n */']
+    texts += [(license_scans.TEXTS / f"{name}.txt").read_text() for name in ("GPL-2.0", "MPL-2.0")]
+    found = {(r["doc_id"], r["line"], r["license"]) for r in collected(license_scans.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), license_scans.known_licenses(spark)))}
+    expected = {(0, 0, "Apache-2.0"), (1, 0, "Apache-2.0"), (2, 0, "BSD-3-Clause"), (3, 2, "GPL-3.0-or-later"), (4, 2, "Apache-2.0"), (5, 0, "GPL-2.0"), (6, 0, "MPL-2.0")}
+    assert expected <= found and {f for f in found if f[0] in (1, 2, 3)} <= expected
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = read_table(spark, folder, "labels")
