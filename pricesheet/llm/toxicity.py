@@ -25,11 +25,12 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string")), F.lit(FOLDS)) == 0, F.lit(False))
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Network:
+def train_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Network | None:
     """Train on at most ``sample`` documents of each class of ``labels`` (doc_id, toxic), held-out ones excluded.
 
     The sample is the same in every run: the ids with the least hashes. Texts of over
     20,000 characters are left out of it, so it fits the driver at any corpus size.
+    Without usable documents of both classes nothing can be learned: the result is None.
     """
     usable = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     by_hash = [usable.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for y in (0, 1)]
@@ -37,12 +38,14 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     texts = docs.select("doc_id", "text").where(F.length("text").between(1, SAMPLE_CHARS)).join(chosen, "doc_id")
     rows = sorted(texts.dropDuplicates(["doc_id"]).select("doc_id", "text", "toxic").collect())
     if len({row.toxic for row in rows}) < 2:
-        raise ValueError("labels of both classes are needed for training")
+        return None
     return train([row.text for row in rows], [row.toxic for row in rows])
 
 
-def toxicity(text: Column, network: Network) -> Column:
-    """A text's highest toxicity over all its overlapping windows, from 0 to 1 (null, or no words: 0)."""
+def toxicity(text: Column, network: Network | None) -> Column:
+    """A text's highest toxicity over all its overlapping windows, from 0 to 1 (null, no words, or no network: 0)."""
+    if network is None:
+        return F.lit(0.0)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -62,6 +65,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Returns doc_id, held_out, score and predicted (1 from a score of 0.5). Only the
     text enters a score. Unlabelled rows and null labels aren't trained on; a
     null id is never held out; repeated rows stay; other columns are ignored.
+    If the labels have no usable documents of both classes, every score is 0.
     """
     network = train_on_labels(docs, labels)
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity(F.col("text"), network).alias("score"))

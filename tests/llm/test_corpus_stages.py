@@ -32,3 +32,11 @@ def test_different_texts_under_missing_and_repeated_ids_stay(spark, tmp_path):
     spark.createDataFrame([(1, texts[0]), (2, texts[2])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
     assert sorted(map(tuple, clean), key=str) == sorted([r for r in rows if r[1] not in (texts[0], texts[2])], key=str)
+
+
+def test_stages_on_empty_tables(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    docs.withColumnRenamed("doc_id", "item_id").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, str(tmp_path)).collect() == []

@@ -258,14 +258,23 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert right[0] > 0.95 and right[1] > 500
 
 
+def test_toxicity_is_zero_without_labels_of_both_classes(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    for rows in ([], [(1, 0), (2, 0)]):
+        labels = spark.createDataFrame(rows, "doc_id long, toxic int")
+        assert [(r["score"], r["predicted"]) for r in collected(toxicity.score_toxicity(docs, labels))] == [(0.0, 0)] * 2
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
     benchmark = docs.withColumnRenamed("doc_id", "item_id")
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     for result in (
         token_counts.count_tokens(docs, path),
         packing.pack_documents(docs, os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")),
         quality.apply_quality_rules(docs),
+        toxicity.score_toxicity(docs, labels),
         simhash.near_duplicates(docs),
         repeats.find_repeats(docs),
         decontamination.find_contamination(docs, benchmark),
