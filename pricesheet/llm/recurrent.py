@@ -8,9 +8,9 @@ from itertools import chain
 
 import numpy as np
 
-#: Words of a window, and from one window's start to the next; windows overlap.
+#: Words of a window, and from one window's start to the next; any phrase up to half a window is seen whole.
 WINDOW = 32
-STEP = 28
+STEP = 16
 #: Numbers that describe a word and, beside it, its characters; hashed character triples; state of each direction.
 WIDTH = 12
 TRIPLES = 2**13

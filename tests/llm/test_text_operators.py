@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from pricesheet.llm import chat, decontamination, license_scans, packing, quality, repeats, sharding, simhash, token_counts, toxicity
 from pricesheet.llm.components import components
+from pricesheet.llm.recurrent import WINDOW, windows
 from pricesheet.sources.tables import read_table
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -258,6 +259,12 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert right[0] > 0.95 and right[1] > 500
 
 
+def test_phrases_up_to_half_a_window_are_seen_whole():
+    for n in (1, 16, 32, 33, 47, 48, 49, 500):
+        starts = windows(n)
+        assert all(any(s <= at and at + WINDOW // 2 <= s + WINDOW for s in starts) for at in range(max(1, n - WINDOW // 2 + 1)))
+
+
 def test_toxicity_is_zero_without_labels_of_both_classes(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
     for rows in ([], [(1, 0), (2, 0)]):
