@@ -23,11 +23,15 @@ from pricesheet.operators import audit
 from pricesheet.operators import catalog as cat
 from pricesheet.operators import dimensions as dims
 from pricesheet.operators import offers
+from pricesheet.operators import price_history
 from pricesheet.operators import proposals
 from pricesheet.operators import quotes as q
 from pricesheet.operators import rows as rw
+from pricesheet.operators import similar
 from pricesheet.operators import warehouse as wh
+from pricesheet.operators import workbook_changes
 from pricesheet.plans.context import Batch
+from pricesheet.sources.tables import read_table
 
 
 def _price_headers(b: Batch) -> DataFrame:
@@ -386,6 +390,37 @@ def recover_missing_codes(spark: SparkSession, folder: str) -> DataFrame:
     return wh.recover_missing_codes(b.quote_rows, b.tables.product_dim, b.products)
 
 
+def loaded_price_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current quote beside the price last loaded for the same product, supplier and channel."""
+    b = Batch.open(spark, folder)
+    return price_history.loaded_price_asof(b.quotes, b.tables.quote_history)
+
+
+def cheapest_supplier_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Which supplier was cheapest for each product, from when to when."""
+    return price_history.cheapest_over_time(read_table(spark, folder, "quote_history"))
+
+
+def similar_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products whose names nearly agree, for buyers to merge."""
+    return similar.similar_products(upsert_products(spark, folder))
+
+
+# ---- workbooks uploaded again -----------------------------------------------------
+
+
+def workbook_batch(spark: SparkSession, folder: str) -> Batch:
+    """The uploads of kept workbooks, staged like any other sheets."""
+    b = Batch.open(spark, folder)
+    headers, cells = (read_table(spark, folder, name) for name in ("book_headers", "book_cells"))
+    return Batch(b.tables.replace(sheet_headers=headers, sheet_cells=cells), b.stamp)
+
+
+def price_sheet_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Prices that each upload of a workbook added, removed or changed."""
+    return workbook_changes.price_sheet_diff(workbook_batch(spark, folder).quotes, read_table(spark, folder, "book_uploads"))
+
+
 # ---- proposals for review -------------------------------------------------------
 
 
@@ -424,3 +459,8 @@ def channel_mix(spark: SparkSession, folder: str) -> DataFrame:
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Quotes far from their product's median price, such as slipped decimal points."""
     return offers.price_outliers(Batch.open(spark, folder).quotes)
+
+
+def offer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Current offers totalled by supplier, channel and month, with all subtotals."""
+    return offers.offer_totals(Batch.open(spark, folder).quotes)

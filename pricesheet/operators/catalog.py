@@ -54,46 +54,34 @@ def prepare_aliases(supplier_alias: DataFrame) -> DataFrame:
 def normalize_headers(sheet_headers: DataFrame) -> DataFrame:
     """Give every worksheet column a unique name, as a spreadsheet reader does.
 
-    A NULL or empty header becomes ``Unnamed: <col_no>``. Walking a sheet by
-    ``col_no``, the first use of a text keeps it and its k-th repeat becomes
-    ``<text>.<k>``; when that name is already taken by an earlier column, the next
-    free k is used. Names are computed per sheet, so the work is bounded by the
-    width of a sheet, and run inside the JVM.
+    A column's text is its header, or ``Unnamed: <col_no>`` for a NULL or empty one.
+    Columns with a header are named first, each part by ``col_no``. The first use of a
+    text keeps it; each later one becomes ``<text>.<k>`` with the least free k, which
+    skips names that some column of the sheet has as its text. Names are computed per
+    sheet, so the work is bounded by the width of a sheet, and run inside the JVM.
 
     Returns ``sheet_id, col_no, header, name``.
     """
-    text = F.when(F.col("header").isNull() | (F.col("header") == ""), F.concat(F.lit("Unnamed: "), F.col("col_no").cast("string"))).otherwise(F.col("header"))
-    occurrence = F.row_number().over(Window.partitionBy("sheet_id", "text").orderBy("col_no")) - 1
+    blank = F.col("header").isNull() | (F.col("header") == "")
+    text = F.when(blank, F.concat(F.lit("Unnamed: "), F.col("col_no").cast("string"))).otherwise(F.col("header"))
+    in_order = Window.partitionBy("sheet_id", "text").orderBy(blank, "col_no")
     cols = (
-        sheet_headers.select("sheet_id", "col_no", "header")
-        .withColumn("text", text)
-        .withColumn("occ", occurrence)
+        sheet_headers.select("sheet_id", "col_no", "header", text.alias("text"))
+        .withColumn("repeat", F.row_number().over(in_order) - 1)
         .groupBy("sheet_id")
-        .agg(F.array_sort(F.collect_list(F.struct("col_no", "header", "text", "occ"))).alias("cols"))
+        .agg(F.collect_list(F.struct("col_no", "header", "text", "repeat")).alias("cols"))
+        .withColumn("texts", F.array_distinct(F.transform("cols", lambda c: c["text"])))
     )
 
-    def step(used, c):
-        start = F.greatest(c["occ"], F.lit(1))
-        free_k = F.array_min(
-            F.filter(
-                F.sequence(start, start + F.size(used) + 1),
-                lambda k: ~F.array_contains(used, F.concat(c["text"], F.lit("."), k.cast("string"))),
-            )
-        )
-        name = F.when(
-            (c["occ"] == 0) & ~F.array_contains(used, c["text"]), c["text"]
-        ).otherwise(F.concat(c["text"], F.lit("."), free_k.cast("string")))
-        return F.concat(used, F.array(name))
-
-    # Numbered repeats are unique unless a real header looks like one; only such a sheet is walked.
-    numbered = F.transform("cols", lambda c: F.when(c["occ"] == 0, c["text"]).otherwise(F.concat(c["text"], F.lit("."), c["occ"].cast("string"))))
-    walked = F.aggregate("cols", F.array().cast("array<string>"), step)
-    names = F.when(F.size(F.array_distinct(numbered)) == F.size("cols"), numbered).otherwise(walked)
-    return (
-        cols.select("sheet_id", F.arrays_zip(F.col("cols"), names.alias("names")).alias("z"))
-        .select("sheet_id", F.inline("z"))
-        .select("sheet_id", F.col("cols.col_no").alias("col_no"), F.col("cols.header").alias("header"), F.col("names").alias("name"))
-    )
+    def name(c):
+        numbered = F.filter("texts", lambda t: t.startswith(F.concat(c["text"], F.lit("."))))
+        ends = F.transform(numbered, lambda t: t.substr(F.length(c["text"]) + 2, F.length(t)))
+        taken = F.array_sort(F.transform(F.filter(ends, lambda e: e.rlike("^[1-9][0-9]{0,8}$")), lambda e: e.cast("int")))
+        k = F.aggregate(taken, c["repeat"], lambda k, t: F.when(t <= k, k + 1).otherwise(k))
+        return F.when(c["repeat"] == 0, c["text"]).otherwise(F.concat(c["text"], F.lit("."), k.cast("string")))
+
+    named = F.transform("cols", lambda c: F.struct(c["col_no"].alias("col_no"), c["header"].alias("header"), name(c).alias("name")))
+    return cols.select("sheet_id", F.inline(named))
 
 
 def classify_columns(column_map: DataFrame) -> DataFrame:

@@ -158,27 +158,37 @@ def restate_history_suppliers(history: DataFrame, last_aliases: DataFrame) -> Da
     )
 
 
-def price_validity_periods(history: DataFrame) -> DataFrame:
-    """The price in force over time, per product key, supplier and channel.
+PRICE_SERIES = ["pip_code", "supplier", "channel"]
+
 
-    A quote holds from its valid-from date, or from its quote date when undated.
-    Of several quotes with one start, the latest quoted wins, then the greatest
-    batch id, then the lowest price. Equal prices in a row form one period, which
-    ends on the day the next one starts; the last has no end. Quotes are reduced
-    to one row per start date before any series is ordered.
+def start_prices(history: DataFrame) -> DataFrame:
+    """One loaded price for each start date of a product key, supplier and channel.
+
+    A quote starts on its valid-from date, or on its quote date when undated. Of
+    several quotes with one start, the latest quoted wins, then the greatest batch
+    id, then the lowest price. Quotes without a product key are left out.
+    Returns ``pip_code, supplier, channel, starts_on, quoted_price``.
     """
-    series = ["pip_code", "supplier", "channel"]
     latest = F.max(F.struct("quoted_on", "batch_id", (-F.col("quoted_price")).alias("least")))
-    starts = (
+    return (
         history.filter(F.col("pip_code").isNotNull())
-        .groupBy(*series, F.coalesce("valid_from", "quoted_on").alias("starts_on"))
+        .groupBy(*PRICE_SERIES, F.coalesce("valid_from", "quoted_on").alias("starts_on"))
         .agg(latest.alias("w"))
-        .select(*series, "starts_on", (-F.col("w.least")).cast(STAGING_PRICE_TYPE).alias("quoted_price"))
+        .select(*PRICE_SERIES, "starts_on", (-F.col("w.least")).cast(STAGING_PRICE_TYPE).alias("quoted_price"))
     )
-    in_order = Window.partitionBy(*series).orderBy("starts_on")
+
+
+def price_validity_periods(history: DataFrame) -> DataFrame:
+    """The price in force over time, per product key, supplier and channel.
+
+    Equal prices in a row form one period, which ends on the day the next one
+    starts; the last has no end. Quotes are reduced to one row per start date
+    before any series is ordered.
+    """
+    in_order = Window.partitionBy(*PRICE_SERIES).orderBy("starts_on")
     changed = ~F.col("quoted_price").eqNullSafe(F.lag("quoted_price").over(in_order))
-    periods = starts.withColumn("changed", changed).filter("changed")
-    return periods.select(*series, "starts_on", F.lead("starts_on").over(in_order).alias("ends_on"), "quoted_price")
+    periods = start_prices(history).withColumn("changed", changed).filter("changed")
+    return periods.select(*PRICE_SERIES, "starts_on", F.lead("starts_on").over(in_order).alias("ends_on"), "quoted_price")
 
 
 def recover_missing_codes(quote_rows: DataFrame, product_dim: DataFrame, product_rows: DataFrame) -> DataFrame:

@@ -21,6 +21,13 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the checkpoint folder and read back, for plans that need it several times."""
+    path = scratch_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, pattern: str) -> bool:
     """True when ``pattern`` (a path, wildcards allowed) matches anything, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm

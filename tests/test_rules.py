@@ -135,13 +135,15 @@ def test_normalize_headers(spark):
         (1, 0, "PIP Code"), (1, 1, "X"), (1, 2, "X"), (1, 3, None), (1, 4, ""), (1, 5, "X.2"), (1, 6, "X"), (1, 7, "  "),
         (2, 0, "X.1"), (2, 1, "X"), (2, 2, "X"),
         (3, 0, "X"), (3, 1, "X"), (3, 2, "X.1"),
+        (4, 0, None), (4, 1, "Unnamed: 0"), (4, 2, "X.1"), (4, 3, "X.1"), (4, 4, "X"), (4, 5, "X"), (4, 6, "X"), (4, 7, "X.3"),
     ]
     df = spark.createDataFrame(rows, "sheet_id long, col_no int, header string")
     got = {(r.sheet_id, r.col_no): r.name for r in cat.normalize_headers(df).collect()}
     assert got[(1, 1)] == "X" and got[(1, 2)] == "X.1" and got[(1, 3)] == "Unnamed: 3" and got[(1, 4)] == "Unnamed: 4"
     assert got[(1, 5)] == "X.2" and got[(1, 6)] == "X.3" and got[(1, 7)] == "  "
     assert [got[(2, i)] for i in range(3)] == ["X.1", "X", "X.2"]
-    assert [got[(3, i)] for i in range(3)] == ["X", "X.1", "X.1.1"]
+    assert [got[(3, i)] for i in range(3)] == ["X", "X.2", "X.1"]
+    assert [got[(4, i)] for i in range(8)] == ["Unnamed: 0.1", "Unnamed: 0", "X.1", "X.1.1", "X", "X.2", "X.4", "X.3"]
 
 
 def test_resolve_supplier_channel_alias_rules(spark):
