@@ -2,43 +2,96 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from pricesheet.llm.common import ASCII_LOWER, ASCII_UPPER, saved
+from pricesheet.llm.common import saved
 from pricesheet.sources.tables import read_table
 
 #: Terms are runs of ASCII letters and of all characters beyond ASCII, so none spans white space.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: A language keeps the terms that so many of its documents hold.
 DOCUMENTS = 30
+#: Different chunks that a task sums up before it hands them on.
+CHUNKS = 400_000
+#: Size of the filter that finds documents again: 8 MB, in the blocks that Spark's bitmaps have. SEED is that of Spark's xxhash64.
+FILTER_BITS = 2**26
+BLOCK_BITS = 2**15
+SEED = 42
 #: How many special terms each source lists.
 LISTED = 50
 #: A term's share in a billion, each count raised by 5.
 SHARE = "1 + (1000000000BD * ({count} + 5)) div ({total} + 5 * terms)"
 
 
-def document_chunks(docs: DataFrame) -> DataFrame:
-    """The distinct white-space chunks of each row of ``docs``: document (a number for the row), lang, source, chunk and times."""
-    text = [F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")]
+def filled(docs: DataFrame) -> DataFrame:
+    return docs.select(*[F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")])
+
+
+def lowered_chunks(text: bytes) -> list[bytes]:
+    return text.lower().split()  # bytes: only A-Z change, only ASCII white space splits
+
+
+def chunk_counts(docs: DataFrame) -> DataFrame:
+    """White-space chunks by group, summed over the documents of a task: lang, source, chunk, times and documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times, holding = defaultdict(Counter), defaultdict(Counter)
+
+        def summed() -> Iterator[pa.RecordBatch]:
+            for (lang, source), own in times.items():
+                columns = [*(pa.array([name] * len(own), pa.string()) for name in (lang, source)), pa.array(list(own), pa.binary()).cast(pa.string())]
+                numbers = [pa.array(list(own.values()), pa.int64()), pa.array([holding[lang, source][chunk] for chunk in own], pa.int64())]
+                yield pa.RecordBatch.from_arrays([*columns, *numbers], names)
+            times.clear()
+            holding.clear()
+
+        for batch in batches:
+            for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"].cast(pa.binary())):
+                found = Counter(lowered_chunks(text.as_py()))
+                times[lang, source].update(found)
+                holding[lang, source].update(found.keys())
+            if sum(map(len, times.values())) > CHUNKS:
+                yield from summed()
+        yield from summed()
+
+    names = ["lang", "source", "chunk", "times", "documents"]
+    return filled(docs).mapInArrow(count, "lang string, source string, chunk string, times long, documents long")
+
+
+def chunk_filter(chunks: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit for the hash of every one of ``chunks``; others share a bit by chance."""
+    place = F.pmod(F.xxhash64("chunk"), F.lit(FILTER_BITS))
+    blocks = chunks.groupBy(F.floor(place / BLOCK_BITS).alias("block")).agg(F.bitmap_construct_agg(place % BLOCK_BITS).alias("bits"))
+    bitmap = np.zeros((FILTER_BITS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
+    for block, bits in blocks.collect():  # 2048 rows at most, however many chunks there are
+        bitmap[block] = np.frombuffer(bits, np.uint8)
+    return bitmap.reshape(-1)
+
+
+def document_chunks(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
+    """The distinct chunks of each row of ``docs`` that ``bitmap`` lets through: document (a number for the row), lang and chunk."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                found = [Counter(text.split()) for text in part["text"].cast(pa.binary()).to_pylist()]
-                owner = pa.array([i for i, own in enumerate(found) for _ in own], pa.int32())
-                chunks = pa.array([chunk for own in found for chunk in own], pa.binary()).cast(pa.string())
-                times = pa.array([n for own in found for n in own.values()], pa.int64())
-                yield pa.RecordBatch.from_arrays([*part.select(["document", "lang", "source"]).take(owner).columns, chunks, times], names)
+            owner, chunks = [], []
+            for i, text in enumerate(batch["text"].cast(pa.binary())):
+                own = list(set(lowered_chunks(text.as_py())))
+                place = np.fromiter((xxh64_intdigest(chunk, SEED) for chunk in own), np.uint64, len(own)) % np.uint64(FILTER_BITS)
+                passed = np.flatnonzero(bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
+                owner += [i] * len(passed)
+                chunks += [own[j] for j in passed]
+            rows = batch.select(["document", "lang"]).take(pa.array(owner, pa.int32()))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(chunks, pa.binary()).cast(pa.string())], ["document", "lang", "chunk"])
 
-    names = ["document", "lang", "source", "chunk", "times"]
-    numbered = docs.select(F.monotonically_increasing_id().alias("document"), *text)
-    return numbered.mapInArrow(count, "document long, lang string, source string, chunk string, times long")
+    numbered = filled(docs).select(F.monotonically_increasing_id().alias("document"), "lang", "text")
+    return numbered.mapInArrow(pick, "document long, lang string, chunk string")
 
 
 def term_counts(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
@@ -50,17 +103,20 @@ def term_counts(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
     most those of all its chunks. Only where ``documents`` lies between the two
     are the documents themselves compared.
     """
-    groups = document_chunks(docs).groupBy("lang", "source", "chunk").agg(F.sum("times").alias("times"), F.count(F.lit(1)).alias("documents"))
-    groups = saved(groups, "chunk_counts")
-    lowered = F.translate("chunk", ASCII_UPPER, ASCII_LOWER)
-    spelled = saved(groups.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0))).alias("term")), "chunk_terms")
-    counts = groups.join(spelled, "chunk").groupBy("lang", "source", "term")
+    # Dealt by chunk once: what follows up to the sums by term needs no further shuffle of chunks.
+    dealt = chunk_counts(docs).repartition("chunk")
+    groups = dealt.groupBy("chunk", "lang", "source").agg(F.sum("times").alias("times"), F.sum("documents").alias("documents"))
+    spelled = dealt.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
+    joined = saved(groups.join(spelled, "chunk"), "chunk_terms")
+    counts = joined.groupBy("lang", "source", "term")
     counts = saved(counts.agg(F.sum("times").alias("count"), F.max("documents").alias("least"), F.sum("documents").alias("most")), "term_counts")
 
     bounds = counts.groupBy("lang", "term").agg(F.sum("least").alias("least"), F.sum("most").alias("most"))
-    unsure = bounds.where((F.col("least") < documents) & (F.col("most") >= documents)).join(spelled.distinct(), "term").select("lang", "term", "chunk")
-    compared = document_chunks(docs).join(saved(unsure, "unsure_terms"), ["lang", "chunk"]).groupBy("lang", "term").agg(F.count_distinct("document").alias("n"))
-    kept = bounds.where(F.col("least") >= documents).select("lang", "term").unionByName(compared.where(F.col("n") >= documents).select("lang", "term"))
+    between = saved(bounds.where((F.col("least") < documents) & (F.col("most") >= documents)).select("lang", "term"), "unsure_terms")
+    unsure = saved(joined.select("lang", "term", "chunk").join(between, ["lang", "term"]).distinct(), "unsure_chunks")
+    held = document_chunks(docs, chunk_filter(unsure)).join(unsure, ["lang", "chunk"])
+    compared = held.groupBy("lang", "term").agg(F.count_distinct("document").alias("n")).where(F.col("n") >= documents)
+    kept = bounds.where(F.col("least") >= documents).select("lang", "term").unionByName(compared.select("lang", "term"))
     return counts.select("lang", "source", "term", "count").join(kept, ["lang", "term"])
 
 

@@ -77,8 +77,7 @@ def test_sketches_estimate_the_shared_part():
         for _ in range(20):
             every = rng.integers(0, 2**63, size, np.uint64) * np.uint64(2)
             one, other = (np.unique(every[part]) for part in (slice(0, int(size * 0.9)), slice(int(size * 0.1), None)))
-            x, y = (minhash.sketch(s).view("<u2").astype(int) for s in (one, other))
-            errors.append(((x == y) & (x > 0)).sum() / ((x > 0) | (y > 0)).sum() - minhash.CHANCE - 0.8)
+            errors.append((minhash.sketch(one) == minhash.sketch(other)).mean() - minhash.CHANCE - len(np.intersect1d(one, other)) / len(np.union1d(one, other)))
         assert abs(np.mean(errors)) < 0.05
 
 
