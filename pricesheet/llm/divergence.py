@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -16,6 +17,8 @@ from pricesheet.sources.tables import read_table
 
 #: Terms are runs of ASCII letters and of all characters beyond ASCII, so none spans white space.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: In bytes, A-Z become lower case, and sentence punctuation, which no term holds, becomes white space like the rest.
+LOWERED = bytes(32 if chr(c) in '.,;:!?"()' else c for c in range(256)).lower()
 #: A language keeps the terms that so many of its documents hold.
 DOCUMENTS = 30
 #: Different chunks that a task sums up before it hands them on.
@@ -35,7 +38,7 @@ def filled(docs: DataFrame) -> DataFrame:
 
 
 def lowered_chunks(text: bytes) -> list[bytes]:
-    return text.lower().split()  # bytes: only A-Z change, only ASCII white space splits
+    return text.translate(LOWERED).split()
 
 
 def chunk_counts(docs: DataFrame) -> DataFrame:
@@ -47,16 +50,16 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
         def summed() -> Iterator[pa.RecordBatch]:
             for (lang, source), own in times.items():
                 columns = [*(pa.array([name] * len(own), pa.string()) for name in (lang, source)), pa.array(list(own), pa.binary()).cast(pa.string())]
-                numbers = [pa.array(list(own.values()), pa.int64()), pa.array([holding[lang, source][chunk] for chunk in own], pa.int64())]
+                numbers = [pa.array(list(own.values()), pa.int64()), pa.array(map(holding[lang, source].__getitem__, own), pa.int64())]
                 yield pa.RecordBatch.from_arrays([*columns, *numbers], names)
             times.clear()
             holding.clear()
 
         for batch in batches:
             for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"].cast(pa.binary())):
-                found = Counter(lowered_chunks(text.as_py()))
-                times[lang, source].update(found)
-                holding[lang, source].update(found.keys())
+                chunks = lowered_chunks(text.as_py())
+                times[lang, source].update(chunks)
+                holding[lang, source].update(set(chunks))
             if sum(map(len, times.values())) > CHUNKS:
                 yield from summed()
         yield from summed()
@@ -65,6 +68,24 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
     return filled(docs).mapInArrow(count, "lang string, source string, chunk string, times long, documents long")
 
 
+def with_terms(counts: DataFrame) -> DataFrame:
+    """Rows of ``counts`` (chunk and others), sorted by chunk in each partition, once for each term of their chunk.
+
+    The rows of a chunk come together, so it is taken apart once and its terms go to all of them.
+    """
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coded = batch["chunk"].dictionary_encode()
+            spelled = [re.findall(TERM, chunk) for chunk in coded.dictionary.to_pylist()]
+            own = [spelled[i] for i in coded.indices.to_pylist()]
+            rows = batch.take(pa.array(np.repeat(np.arange(len(own)), [len(terms) for terms in own])))
+            yield rows.append_column("term", pa.array([term for terms in own for term in terms], pa.string()))
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in counts.schema)
+    return counts.sortWithinPartitions("chunk").mapInArrow(spell, f"{schema}, term string")
+
+
 def chunk_filter(chunks: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with a bit for the hash of every one of ``chunks``; others share a bit by chance."""
     place = F.pmod(F.xxhash64("chunk"), F.lit(FILTER_BITS))
@@ -97,17 +118,15 @@ def document_chunks(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
 def term_counts(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
     """Occurrences of each kept term in each group: lang, source, term and count.
 
-    Chunks are counted per document and summed per group; each different chunk is
-    then taken apart once, for the whole corpus, and its terms are joined back. Documents
+    White-space chunks are counted per document and summed per group; each different chunk
+    is then taken apart once, for the whole corpus, and its terms are joined back. Documents
     that hold a term are at least those of its most frequent chunk in each source and at
     most those of all its chunks. Only where ``documents`` lies between the two
     are the documents themselves compared.
     """
-    # Dealt by chunk once: what follows up to the sums by term needs no further shuffle of chunks.
-    dealt = chunk_counts(docs).repartition("chunk")
-    groups = dealt.groupBy("chunk", "lang", "source").agg(F.sum("times").alias("times"), F.sum("documents").alias("documents"))
-    spelled = dealt.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
-    joined = saved(groups.join(spelled, "chunk"), "chunk_terms")
+    # Dealt by chunk once, so all groups of a chunk are together when it is taken apart.
+    groups = chunk_counts(docs).repartition("chunk").groupBy("chunk", "lang", "source")
+    joined = saved(with_terms(groups.agg(F.sum("times").alias("times"), F.sum("documents").alias("documents"))), "chunk_terms")
     counts = joined.groupBy("lang", "source", "term")
     counts = saved(counts.agg(F.sum("times").alias("count"), F.max("documents").alias("least"), F.sum("documents").alias("most")), "term_counts")
 
@@ -120,6 +139,20 @@ def term_counts(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
     return counts.select("lang", "source", "term", "count").join(kept, ["lang", "term"])
 
 
+def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For the terms of a batch (lang, shares), how far each two sources a < b lie apart in all: lang, a, b and value."""
+    for batch in batches:
+        langs = np.array(batch["lang"].to_pylist(), object)
+        for lang in set(langs):
+            shares = batch["shares"].filter(pa.array(langs == lang)).flatten().to_numpy().reshape((langs == lang).sum(), -1)
+            a, b = np.triu_indices(shares.shape[1], 1)
+            value = np.zeros(len(a), np.int64)
+            for row in shares:
+                value += np.abs(row[a] - row[b])
+            columns = [pa.array([lang] * len(a), pa.string()), pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(value)]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "a", "b", "value"])
+
+
 def source_divergence(docs: DataFrame, documents: int = DOCUMENTS, listed: int = LISTED) -> DataFrame:
     """Compare the sources of each language in ``docs`` (text, lang, source) by how often they use its terms.
 
@@ -145,9 +178,7 @@ def source_divergence(docs: DataFrame, documents: int = DOCUMENTS, listed: int =
     by_term = counts.groupBy("lang", "term").agg(F.map_from_entries(F.collect_list(F.struct("source", "count"))).alias("counts"))
     share = SHARE.format(count="coalesce(try_element_at(counts, s.source), 0)", total="s.total")
     shares = by_term.join(sources, "lang").select("lang", F.expr(f"transform(sources, s -> {share})").alias("shares"))
-    one = shares.select("lang", "shares", F.posexplode("shares").alias("a", "p"))
-    both = one.select("lang", "a", "p", F.posexplode("shares").alias("b", "q")).where("a < b")
-    apart = both.groupBy("lang", "a", "b").agg(F.sum(F.abs(F.col("p") - F.col("q"))).alias("value"))
+    apart = shares.mapInArrow(differences, "lang string, a int, b int, value long").groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
     named = sources.select("lang", "sources", F.posexplode("sources").alias("a", "one"))
     named = named.select("lang", "a", F.col("one.source").alias("source"), F.posexplode("sources").alias("b", "other")).where("a != b")
     named = named.select("lang", "source", F.col("other.source").alias("item"), F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
