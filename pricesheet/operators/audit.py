@@ -23,6 +23,7 @@ from pricesheet.functions.runtime import RunStamp
 from pricesheet.functions.text import strip
 from pricesheet.operators.ordering import with_position
 from pricesheet.operators.rows import cell_values
+from pricesheet.plans.storage import stored
 
 # ---- column signatures and duplicate columns ---------------------------------
 
@@ -187,14 +188,17 @@ def half_even_ratio(num: Column, den: Column, places: int) -> Column:
 def profile_columns(sheet_cells: DataFrame, names: DataFrame, n_samples: int = 3) -> DataFrame:
     """Non-null count, numeric share and the first distinct sample values of every sheet column.
 
-    Values are counted once per body row. Samples are the first ``n_samples``
-    distinct values by first row, joined with ``; ``; the top-k per column is a
-    window limited before its shuffle, so no column is gathered whole.
+    Values are counted once per body row. The counts are written to the checkpoint folder
+    when this is called, and everything else is read from them, so cells are read
+    once. Samples are the first ``n_samples`` distinct values by first row, joined with
+    ``; ``; the top-k per column is a window limited before its shuffle, so no column
+    is gathered whole.
     """
     v = cell_values(sheet_cells).filter(F.col("value").isNotNull())
     per_value = v.groupBy("sheet_id", "col_no", "value").agg(
         F.countDistinct("row_no").alias("n"), F.min("row_no").alias("first_row")
     )
+    per_value = stored(per_value, "value_counts")
     totals = per_value.groupBy("sheet_id", "col_no").agg(
         F.sum("n").alias("non_null"),
         F.sum(F.when(is_number(F.col("value")), F.col("n")).otherwise(F.lit(0))).alias("numeric"),

@@ -3,12 +3,13 @@ and resume after a stop without losing or repeating sheets.
 
 State lives in a folder the caller owns::
 
-    <state>/quotes/run=<id>/      quotes staged by one run (Parquet)
-    <state>/processed/run=<id>/   sheet ids and file hashes that run committed
+    <state>/quotes/run=<id>/   quotes staged by one run (Parquet)
+    <state>/files/run=<id>/    files that were listed in that run, and whether it staged them
 
-A run writes its quotes first and its ``processed`` record last. Readers take
-only runs that have a record, so a run stopped half-way is invisible and its
-sheets are staged again by the next run.
+A run writes its quotes first and its list of files last. Readers take only runs
+that have a list, so a run stopped half-way is invisible and its sheets are
+staged again by the next run. Files that were listed but not staged are remembered
+too: a copy of one of them is recognised whichever of the two arrives first.
 """
 
 from __future__ import annotations
@@ -25,13 +26,13 @@ from pricesheet.plans.storage import read_if_exists, scratch_folder
 from pricesheet.sources.tables import SheetTables
 
 FILE_COLUMNS = ["sheet_id", "file_hash", "sheet_name", "uploaded_at"]
-PROCESSED_SCHEMA = "sheet_id long, file_hash string, sheet_name string, uploaded_at timestamp, run string"
+LISTED_SCHEMA = "sheet_id long, file_hash string, sheet_name string, uploaded_at timestamp, staged boolean, run string"
 
 
-def processed_sheets(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Sheets committed by earlier runs (empty before the first run)."""
-    found = read_if_exists(spark, lambda p: spark.read.schema(PROCESSED_SCHEMA).parquet(p), f"{state_dir}/processed")
-    return found if found is not None else spark.createDataFrame([], PROCESSED_SCHEMA)
+def listed_files(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Files listed in committed runs, and whether they were staged (empty before the first run)."""
+    found = read_if_exists(spark, lambda p: spark.read.schema(LISTED_SCHEMA).parquet(p), f"{state_dir}/files")
+    return found if found is not None else spark.createDataFrame([], LISTED_SCHEMA)
 
 
 def committed_quotes(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -39,24 +40,24 @@ def committed_quotes(spark: SparkSession, state_dir: str) -> DataFrame | None:
     quotes = read_if_exists(spark, lambda p: spark.read.parquet(p), f"{state_dir}/quotes")
     if quotes is None:
         return None
-    processed = processed_sheets(spark, state_dir)
-    superseded = audit.reuploaded_sheets(processed).select("sheet_id")
-    return quotes.join(processed.select("run").distinct(), "run", "left_semi").join(superseded, "sheet_id", "left_anti").drop("run")
+    listed = listed_files(spark, state_dir)
+    superseded = audit.reuploaded_sheets(listed.select(*FILE_COLUMNS).distinct()).select("sheet_id")
+    return quotes.join(listed.select("run").distinct(), "run", "left_semi").join(superseded, "sheet_id", "left_anti").drop("run")
 
 
-def sheets_to_stage(sheet_files: DataFrame, processed: DataFrame, since, until=None) -> DataFrame:
-    """Sheets uploaded in [since, until) that are neither processed nor copies of an earlier upload.
+def sheets_to_stage(sheet_files: DataFrame, listed: DataFrame, since, until=None) -> DataFrame:
+    """Sheets uploaded in [since, until) that are neither staged yet nor copies of an earlier upload.
 
-    Earlier uploads are looked up among the listed files and those already
-    processed, so a file that has left the list is still recognised.
+    Earlier uploads are looked up among the files listed now and in any run
+    before, so a file that has left the list is still recognised.
     """
     files = sheet_files.filter(F.col("uploaded_at") >= F.lit(since).cast("timestamp"))
     if until is not None:
         files = files.filter(F.col("uploaded_at") < F.lit(until).cast("timestamp"))
-    known = sheet_files.select(*FILE_COLUMNS).unionByName(processed.select(*FILE_COLUMNS)).distinct()
+    known = sheet_files.select(*FILE_COLUMNS).unionByName(listed.select(*FILE_COLUMNS)).distinct()
     return (
         files.join(audit.reuploaded_sheets(known).select("sheet_id"), "sheet_id", "left_anti")
-        .join(processed.select("sheet_id"), "sheet_id", "left_anti")
+        .join(listed.filter("staged").select("sheet_id"), "sheet_id", "left_anti")
         .select(*FILE_COLUMNS)
     )
 
@@ -68,10 +69,13 @@ def ingest_new_sheets(spark: SparkSession, tables: SheetTables, state_dir: str,
     semi-join on sheet id).
     """
     state_dir = state_dir.rstrip("/")
-    todo = sheets_to_stage(tables.sheet_files, processed_sheets(spark, state_dir), since, until).persist()
-    if todo.take(1):
+    listed = listed_files(spark, state_dir)
+    todo = sheets_to_stage(tables.sheet_files, listed, since, until).withColumn("staged", F.lit(True))
+    unseen = tables.sheet_files.select(*FILE_COLUMNS).join(listed.select("sheet_id"), "sheet_id", "left_anti").withColumn("staged", F.lit(False))
+    news = todo.unionByName(unseen.join(todo.select("sheet_id"), "sheet_id", "left_anti")).persist()
+    if news.take(1):
         run = uuid.uuid4().hex
-        ids = todo.select("sheet_id")
+        ids = news.filter("staged").select("sheet_id")
         subset = tables.replace(
             sheet_headers=tables.sheet_headers.join(ids, "sheet_id", "left_semi"),
             sheet_cells=tables.sheet_cells.join(ids, "sheet_id", "left_semi"),
@@ -79,8 +83,8 @@ def ingest_new_sheets(spark: SparkSession, tables: SheetTables, state_dir: str,
         b = Batch(subset, run_stamp(spark, run_ts))
         quotes = q.price_quotes(b.tables.sheet_cells, b.names, b.catalog, b.stamp)
         quotes.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{state_dir}/quotes")
-        todo.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{state_dir}/processed")
-    todo.unpersist()
+        news.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{state_dir}/files")
+    news.unpersist()
     result = committed_quotes(spark, state_dir)
     if result is None:
         return spark.createDataFrame([], q.QUOTE_SCHEMA)

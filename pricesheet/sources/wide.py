@@ -1,8 +1,8 @@
 """Wide sheet files: one JSON-lines file per worksheet, one key per column header.
 
-Each line is a body row holding ``sheet_id``, ``row_no`` and every header of its
-sheet, in sheet order, with a cell value or null. Files may carry different
-headers, including names that differ only by case, so lines are read as maps
+Each line is a body row holding ``sheet_id``, ``row_no`` and ``cells``: every header of
+its sheet, in sheet order, with a cell value or null. Files may carry different
+headers, including names that differ only by case, so cells are read as maps
 rather than merged into one schema. Reading turns the files back into the
 header and cell tables that every other job starts from.
 """
@@ -12,18 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ID_KEYS = ("sheet_id", "row_no")
+LINE_SCHEMA = "sheet_id bigint, row_no bigint, cells map<string,string>"
 
 
 def read_wide_sheets(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Return ``(sheet_headers, sheet_cells)`` decoded from the wide files under ``path``."""
-    lines = spark.read.text(path).select(F.from_json("value", "map<string,string>").alias("m"))
-    rows = lines.select(
-        F.col("m")["sheet_id"].cast("long").alias("sheet_id"),
-        F.col("m")["row_no"].cast("long").alias("row_no"),
-        F.map_filter("m", lambda k, v: ~k.isin(*ID_KEYS)).alias("m"),
-    )
-    entries = rows.select("sheet_id", "row_no", F.posexplode(F.map_entries("m")).alias("col_no", "e")).select(
+    rows = spark.read.text(path).select(F.from_json("value", LINE_SCHEMA).alias("line")).select("line.*")
+    entries = rows.select("sheet_id", "row_no", F.posexplode(F.map_entries("cells")).alias("col_no", "e")).select(
         "sheet_id", "row_no", F.col("col_no").cast("int").alias("col_no"), F.col("e.key").alias("header"), F.col("e.value").alias("cell")
     )
     headers = entries.groupBy("sheet_id", "col_no").agg(F.min("header").alias("header"))
@@ -42,9 +37,6 @@ def wide_lines(sheet_cells: DataFrame, names: DataFrame) -> DataFrame:
     )
     layout = names.groupBy("sheet_id").agg(F.array_sort(F.collect_list(F.struct("col_no", "name"))).alias("cols"))
     joined = per_row.join(layout, "sheet_id")
-    keys = F.concat(F.array(*[F.lit(k) for k in ID_KEYS]), F.transform("cols", lambda c: c["name"]))
-    values = F.concat(
-        F.array(F.col("sheet_id").cast("string"), F.col("row_no").cast("string")),
-        F.transform("cols", lambda c: F.try_element_at(F.col("by_col"), c["col_no"])),
-    )
-    return joined.select("sheet_id", F.to_json(F.map_from_arrays(keys, values)).alias("line"))
+    values = F.transform("cols", lambda c: F.try_element_at(F.col("by_col"), c["col_no"]))
+    cells = F.map_from_arrays(F.transform("cols", lambda c: c["name"]), values)
+    return joined.select("sheet_id", F.to_json(F.struct("sheet_id", "row_no", cells.alias("cells")), {"ignoreNullFields": "false"}).alias("line"))

@@ -14,6 +14,7 @@ from pricesheet.operators import catalog, offers
 from pricesheet.operators.ordering import with_position
 from pricesheet.plans import context, incremental
 from pricesheet.plans.storage import scratch_folder
+from pricesheet.sources import wide
 from pricesheet.sources.tables import TABLE_NAMES, SheetTables, read_table
 
 
@@ -66,6 +67,25 @@ def test_copies_are_staged_once_in_any_order_of_arrival(spark, sf0001):
     assert results[0] == results[1] == results[2]
     assert {r[0] for r in results[0]} == {sheet}
 
+    # The first upload came before the start date: its copy is skipped too, whichever is listed first.
+    for arrivals in ([files], [files.where(~own), files.where(own)], [files.where(own), files.where(~own)]):
+        state = scratch_folder(spark, "arrivals")
+        for listed in arrivals:
+            result = incremental.ingest_new_sheets(spark, both.replace(sheet_files=listed), state, "2025-02-15T00:00:00Z")
+        assert result.count() == 0
+
+
+def test_wide_files_keep_every_header(spark, tmp_path):
+    # Made up: headers that are named like the row's own fields, or differ only by case.
+    headers = ["PIP Code", "row_no", "sheet_id", "cells", "Price", "PRICE"]
+    names = spark.createDataFrame([(7, i, h, h) for i, h in enumerate(headers)], "sheet_id long, col_no int, header string, name string")
+    cells = [(7, row, i, f"{row}{h}") for row in (1, 5) for i, h in enumerate(headers) if i != row]
+    table = spark.createDataFrame(cells + cells[:1], "sheet_id long, row_no long, col_no int, cell string")
+    wide.wide_lines(table, names).select("line").write.text(str(tmp_path / "wide"))
+    found_headers, found_cells = wide.read_wide_sheets(spark, str(tmp_path / "wide"))
+    assert rows(found_headers) == rows(names.select("sheet_id", "col_no", "header"))
+    assert rows(found_cells) == Counter(cells)
+
 
 @pytest.mark.parametrize(("before", "after", "change"), [("1.71", "2.20", 28.65), ("8", "8.01", 0.12), ("3", "1", -66.67)])
 def test_price_changes_are_rounded_once(spark, before, after, change):
