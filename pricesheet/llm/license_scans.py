@@ -43,9 +43,10 @@ GNU = {
     "LGPL": ("Lesser General Public", ["2.1", "3"]),
     "AGPL": ("Affero General Public", ["3"]),
 }
-#: What a header over several lines begins with, and the lines it has at most.
-HEADER = r"(?i)\bis free software\b"
-HEADER_LINES = 12
+#: What such a header begins with, wherever its lines break; ``START`` is its first line, and each word may have a line of its own.
+HEADER = r"(?is)\bthis\b.{1,80}?\bis\W+free\W+software\b"
+START = r"(?i)^\W*this\b"
+START_LINES = 5
 #: Full texts are also found without the instructions that follow this.
 END = "END OF TERMS AND CONDITIONS"
 
@@ -122,9 +123,9 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     digests = known.select("license", F.when(F.col("text").rlike(MARKER), digest).otherwise(unmarked).alias("digest")).distinct()
     lines = F.split("text", r"\r?\n")
     each = F.transform(lines, lambda text, i: F.struct((i + 1).alias("line"), text.alias("text")))
-    rest = lambda line: F.array_join(F.slice(lines, line, HEADER_LINES), "\n")
-    header = lambda line: F.regexp_extract(rest(line), r"(?s)^.*?(?=\n[^\p{L}\p{N}]*(\n|$)|$)", 0)
-    headers = F.transform(F.filter(each, lambda s: s.text.rlike(HEADER)), lambda s: F.struct(s.line.alias("line"), header(s.line).alias("text")))
+    joined = lambda line, n: F.array_join(F.slice(lines, line, n), "\n")
+    header = lambda line: F.regexp_extract(joined(line, F.size(lines)), r"(?s)^.*?(?=\n[^\p{L}\p{N}]*(\n|$)|$)", 0)
+    headers = F.transform(F.filter(each, lambda s: s.text.rlike(START) & joined(s.line, START_LINES).rlike(HEADER)), lambda s: F.struct(s.line.alias("line"), header(s.line).alias("text")))
     longer = F.filter(headers, lambda s: s.text.contains("\n"))
     whole = F.array(F.struct(F.lit(0).alias("line"), F.col("text")))
     own = F.when(F.size(lines) > 1, F.concat(whole, each, F.when(F.col("text").rlike(HEADER), longer).otherwise(F.slice(whole, 1, 0)))).otherwise(whole)

@@ -251,6 +251,15 @@ def test_full_licenses_and_standard_headers(spark):
     assert expected <= found and {f for f in found if f[0] in (1, 2, 3)} <= expected
 
 
+@pytest.mark.parametrize("words_a_line", [1, 2, 3, 4, 10])
+def test_headers_are_read_to_the_next_blank_line(spark, words_a_line):
+    later = dict(license_scans.gnu_headers())["GPL-3.0-or-later"].split()
+    lines = [" * " + " ".join(later[i : i + words_a_line]) for i in range(0, len(later), words_a_line)]
+    text = "\n".join(["/*", " * x.c", *lines, " *", " * It is distributed in the hope that it will be useful.", " */", "int x;"])
+    found = license_scans.find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string"), license_scans.known_licenses(spark))
+    assert [tuple(r) for r in found.collect()] == [(1, 3, "GPL-3.0-or-later")]
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = read_table(spark, folder, "labels")
