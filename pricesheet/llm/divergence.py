@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -86,12 +86,12 @@ def with_terms(counts: DataFrame) -> DataFrame:
     return counts.sortWithinPartitions("chunk").mapInArrow(spell, f"{schema}, term string")
 
 
-def chunk_filter(chunks: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a bit for the hash of every one of ``chunks``; others share a bit by chance."""
-    place = F.pmod(F.xxhash64("chunk"), F.lit(FILTER_BITS))
-    blocks = chunks.groupBy(F.floor(place / BLOCK_BITS).alias("block")).agg(F.bitmap_construct_agg(place % BLOCK_BITS).alias("bits"))
+def hash_filter(rows: DataFrame, hashed: Column) -> np.ndarray:
+    """A bitmap of fixed size with a bit for the hash of every one of ``rows``; others share a bit by chance."""
+    place = F.pmod(hashed, F.lit(FILTER_BITS))
+    blocks = rows.groupBy(F.floor(place / BLOCK_BITS).alias("block")).agg(F.bitmap_construct_agg(place % BLOCK_BITS).alias("bits"))
     bitmap = np.zeros((FILTER_BITS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
-    for block, bits in blocks.collect():  # 2048 rows at most, however many chunks there are
+    for block, bits in blocks.collect():  # 2048 rows at most, however many rows there are
         bitmap[block] = np.frombuffer(bits, np.uint8)
     return bitmap.reshape(-1)
 
@@ -133,7 +133,7 @@ def term_counts(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
     bounds = counts.groupBy("lang", "term").agg(F.sum("least").alias("least"), F.sum("most").alias("most"))
     between = saved(bounds.where((F.col("least") < documents) & (F.col("most") >= documents)).select("lang", "term"), "unsure_terms")
     unsure = saved(joined.select("lang", "term", "chunk").join(between, ["lang", "term"]).distinct(), "unsure_chunks")
-    held = document_chunks(docs, chunk_filter(unsure)).join(unsure, ["lang", "chunk"])
+    held = document_chunks(docs, hash_filter(unsure, F.xxhash64("chunk"))).join(unsure, ["lang", "chunk"])
     compared = held.groupBy("lang", "term").agg(F.count_distinct("document").alias("n")).where(F.col("n") >= documents)
     kept = bounds.where(F.col("least") >= documents).select("lang", "term").unionByName(compared.select("lang", "term"))
     return counts.select("lang", "source", "term", "count").join(kept, ["lang", "term"])

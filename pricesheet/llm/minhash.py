@@ -13,6 +13,7 @@ from xxhash import xxh64_intdigest
 
 from pricesheet.llm.common import saved
 from pricesheet.llm.components import components
+from pricesheet.llm.divergence import FILTER_BITS, hash_filter
 from pricesheet.llm.simhash import merge
 from pricesheet.sources.tables import read_table
 
@@ -206,7 +207,16 @@ def near_components(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFram
     met = saved(in_parts(keyed, "key"), "shared_bands").join(nodes.select("node", "n_shingles", "registers"), "node")
     likely = components(saved(link_members(met, likely_near(percent)), "likely_links"))
     wanted = saved(likely.join(nodes.select("node", "text_key"), "node"), "likely_groups")
-    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(wanted.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    bitmap = hash_filter(wanted, F.col("text_key"))
+
+    @F.arrow_udf("boolean")
+    def may_be_wanted(keys: pa.Array) -> pa.Array:
+        place = keys.to_numpy().view(np.uint64) % np.uint64(FILTER_BITS)
+        return pa.array((bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool))
+
+    # Most texts have no near one; the bitmap, of fixed size, keeps them out of the shuffle.
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where(may_be_wanted("text_key"))
+    texts = texts.join(wanted.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
     return components(saved(link_members(in_parts(wanted.join(texts, "text_key"), "root"), truly_near(percent)), "near_links"))
 
 
