@@ -162,6 +162,34 @@ def test_a_repeat_made_of_lines_that_came_before_is_found_whole(spark):
     assert found == {i: set(range(20, 74)) for i in last}
 
 
+def test_short_repeats_with_a_fifth_changed_are_found(spark):
+    """Made up: passages of exactly 50 words, ten of them changed anywhere, the first and last included."""
+    rng = np.random.default_rng(4)
+    make = lambda n: [f"w{i}" for i in rng.integers(0, 10**6, n)]
+    texts = []
+    for _ in range(300):
+        passage = make(50)
+        at = set(rng.choice(50, 10, replace=False))
+        texts += [make(50) + passage + make(50), make(90) + [make(1)[0] if i in at else w for i, w in enumerate(passage)] + make(20)]
+    found = repeated_words(spark, texts)
+    assert all(i % 2 and min(own) >= 90 - 2 for i, own in found.items())
+    assert len(found) >= 0.9 * 300
+
+
+def test_chains_are_worth_as_much_as_the_best_ones():
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        matches = sorted({(int(a), int(b), 0) for a, b in rng.integers(0, 60, (rng.integers(1, 30), 2))})
+        best: dict[tuple[int, int], float] = {}
+        for a, b, _ in matches:
+            best[a, b] = 1 + max([0.0, *(worth - repeats.SKIPPED * (a - c + b - d) for (c, d), worth in best.items() if c < a and d < b)])
+        chains = repeats.chains(matches)
+        assert all(c < a and d < b for chain in chains for (c, d), (a, b) in zip(chain, chain[1:]))
+        top = max(best.values())
+        worth = [len(chain) - repeats.SKIPPED * (sum(chain[-1]) - sum(chain[0])) for chain in chains]
+        assert top <= 1 or max(worth) == pytest.approx(top)
+
+
 @pytest.mark.parametrize("changed", [5, 6, 8, 10, None])
 def test_changed_repeats_are_found(spark, changed):
     """Every n-th word of a passage differs, or a fifth or less of them anywhere; all those pairs agree in 0.8 or more."""
