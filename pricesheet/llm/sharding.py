@@ -10,59 +10,58 @@ from pricesheet.sources.tables import read_table
 
 #: Places of one shard on the ring.
 VIRTUAL_NODES = 64
-#: The ring's keys are counted by their first bits, in so many arcs.
+#: The ring's keys are weighed by their first bits, in so many arcs.
 ARC_BITS = 12
 ARCS = 2**ARC_BITS
-#: No counted part of an arc with several rows holds much more than this fraction of a shard.
-PARTS_PER_SHARD = 256
+#: A key with more than this fraction of a shard's bytes or rows is dealt apart from its arc, in parts of about that size.
+PARTS_PER_SHARD = 64
 #: Bytes that a row needs besides its text.
 ROW_BYTES = 16
 
 
-def ring(shards: int) -> Column:
-    """The shards in the order of their virtual nodes on the ring, as (place, shard)."""
-    place = lambda i: F.shiftrightunsigned(F.xxhash64(F.lit("node"), i), 1)
-    nodes = F.sequence(F.lit(0), F.lit(shards * VIRTUAL_NODES - 1))
-    return F.array_sort(F.transform(nodes, lambda i: F.struct(place(i).alias("place"), (i % shards).alias("shard"))))
+def walks(shards: int) -> Column:
+    """For each arc, the shards in the order in which a walk clockwise from the arc's start first meets them.
 
-
-def assign_parts(parts: DataFrame, shards: int) -> DataFrame:
-    """Give each of ``parts`` (arc, part, load, rows) a shard, none above the mean load where that can be kept.
-
-    Larger parts choose first. A part goes to the first virtual node clockwise
-    from its arc; while that shard has no room for it, to the next. A part
-    that fits nowhere goes to the least loaded shard.
+    A virtual node's place follows from its shard and its number there, so one more shard moves no other node.
     """
-    # Bounded: at most ARCS + shards * PARTS_PER_SHARD parts reach this one row, however many documents there are.
-    listed = parts.agg(
-        F.array_sort(F.collect_list(F.struct((-F.col("load")).alias("order"), "arc", "part"))).alias("parts"),
-        F.ceil(F.sum("load") / shards).alias("room"),
-    ).select("parts", "room", ring(shards).alias("ring"))
+    place = lambda shard, node: F.shiftrightunsigned(F.xxhash64(F.lit("node"), shard, node), 1)
+    numbers = lambda n: F.sequence(F.lit(0), F.lit(n - 1))
+    nodes = F.transform(numbers(shards), lambda shard: F.transform(numbers(VIRTUAL_NODES), lambda node: F.struct(place(shard, node).alias("place"), shard.alias("shard"))))
+    ring = F.array_sort(F.flatten(nodes))
     arc_width = 2 ** (63 - ARC_BITS)
-    # For each arc, the shards in the order in which a walk clockwise from the arc's start first meets them.
-    walks = F.transform(
-        F.sequence(F.lit(0), F.lit(ARCS - 1)),
-        lambda arc: F.array_distinct(
-            F.concat(
-                F.transform(F.filter("ring", lambda n: n["place"] >= arc.cast("long") * arc_width), lambda n: n["shard"]),
-                F.transform(F.filter("ring", lambda n: n["place"] < arc.cast("long") * arc_width), lambda n: n["shard"]),
-            )
-        ),
-    )
-    listed = listed.select("parts", "room", walks.alias("walks"))
 
-    def step(state: Column, part: Column) -> Column:
-        load = -part["order"]
-        walk = F.get("walks", part["arc"])
-        fits = F.get(F.filter(walk, lambda s: F.get(state["loads"], s) + load <= F.col("room")), F.lit(0))
+    def walk(ring: Column, arc: Column) -> Column:
+        passed = F.size(F.filter(ring, lambda node: node["place"] < arc.cast("long") * arc_width))
+        return F.array_distinct(F.slice(F.concat(ring, ring), passed + 1, shards * VIRTUAL_NODES)["shard"])
+
+    # The ring is bound in a one-element array, so that it is made once and not for each arc.
+    return F.get(F.transform(F.array(ring), lambda ring: F.transform(numbers(ARCS), lambda arc: walk(ring, arc))), F.lit(0))
+
+
+def assign_units(units: DataFrame, shards: int) -> DataFrame:
+    """Give each of ``units`` (arc, key, part, load) a shard, none above the mean load where that can be kept.
+
+    A unit goes to the first virtual node clockwise from its arc; while that shard has no
+    room for it, to the next. One that fits nowhere goes to the least loaded shard.
+    Units choose by the power of two of their load, large ones first, then by hash:
+    small changes of the loads hardly change who comes first, so few units move.
+    """
+    order = F.struct((-F.floor(F.log2("load"))).alias("size"), F.xxhash64("arc", "key", "part").alias("hash"), "arc", "key", "part", "load")
+    # Bounded: at most ARCS + 4 * shards * PARTS_PER_SHARD units reach this one row, however many documents there are.
+    listed = units.agg(F.array_sort(F.collect_list(order)).alias("units"), F.ceil(F.sum("load") / shards).alias("room"))
+    listed = listed.select("units", "room", walks(shards).alias("walks"))
+
+    def step(state: Column, unit: Column) -> Column:
+        walk = F.get("walks", unit["arc"])
+        fits = F.get(F.filter(walk, lambda s: F.get(state["loads"], s) + unit["load"] <= F.col("room")), F.lit(0))
         least = F.array_position(state["loads"], F.array_min(state["loads"])).cast("int") - 1
-        return F.struct(state["loads"].alias("loads"), state["chosen"].alias("chosen"), F.coalesce(fits, least).alias("shard"), load.alias("load"))
+        return F.struct(state["loads"].alias("loads"), state["chosen"].alias("chosen"), F.coalesce(fits, least).alias("shard"), unit["load"].alias("load"))
 
-    def place(state: Column, part: Column) -> Column:
+    def place(state: Column, unit: Column) -> Column:
         # The choice is made in a one-element array, so that it is evaluated once and used twice.
         return F.get(
             F.transform(
-                F.array(step(state, part)),
+                F.array(step(state, unit)),
                 lambda s: F.struct(
                     F.transform(s["loads"], lambda held, i: F.when(i == s["shard"], held + s["load"]).otherwise(held)).alias("loads"),
                     F.array_append(s["chosen"], s["shard"]).alias("chosen"),
@@ -72,17 +71,18 @@ def assign_parts(parts: DataFrame, shards: int) -> DataFrame:
         )
 
     start = F.struct(F.array_repeat(F.lit(0).cast("long"), shards).alias("loads"), F.array().cast("array<int>").alias("chosen"))
-    chosen = F.aggregate("parts", start, place, lambda state: state["chosen"])
-    return listed.select(F.explode(F.arrays_zip("parts", chosen.alias("shard"))).alias("x")).select("x.parts.arc", "x.parts.part", "x.shard")
+    chosen = F.aggregate("units", start, place, lambda state: state["chosen"])
+    return listed.select(F.explode(F.arrays_zip("units", chosen.alias("shard"))).alias("x")).select("x.units.arc", "x.units.key", "x.units.part", "x.shard")
 
 
 def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     """Deal ``docs`` (doc_id, text) to ``shards`` shards whose bytes are near equal.
 
-    Consistent hashing with bounded loads: a document's id gives its place on a
+    Consistent hashing with bounded loads: a document's id and text give its place on a
     ring of virtual nodes, and keys that meet a full shard continue clockwise.
-    The ring's arcs are weighed, not the documents; an arc heavier than its share,
-    for instance under an id that a third of all rows repeat, is dealt in parts.
+    The ring's arcs are weighed, not the documents. Only copies of one id and text that weigh
+    too much for one place are dealt in parts, so the order of the rows decides nothing else.
+    One more shard, or a few documents less, moves few of the others.
 
     Returns doc_id, size (bytes of the text and 16), text_crc32, law ("bytes"),
     shard, slot (the row's gapless number in its shard, from 0) and grown_shard (null).
@@ -95,20 +95,33 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
             "doc_id",
             (F.octet_length(text) + F.lit(ROW_BYTES)).cast("long").alias("size"),
             F.crc32(text).alias("text_crc32"),
-            F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - ARC_BITS).cast("int").alias("arc"),
+            F.xxhash64("doc_id", "text").alias("place"),
             F.monotonically_increasing_id().alias("row"),
         ),
         "shard_rows",
+    ).withColumn("arc", F.shiftrightunsigned("place", 64 - ARC_BITS).cast("int"))
+    weight = (F.sum("size").alias("load"), F.count(F.lit(1)).alias("rows"))
+    arcs = saved(rows.groupBy("arc").agg(*weight), "shard_arcs")
+    whole = arcs.agg(F.sum("load").alias("load"), F.sum("rows").alias("rows")).first()
+    share = F.greatest(F.col("load") / F.lit(whole["load"] or 1), F.col("rows") / F.lit(whole["rows"] or 1))
+    parts = F.ceil(share * (shards * PARTS_PER_SHARD))
+    # A heavy key makes its arc heavy, so only the rows of heavy arcs are counted by key.
+    heavy_arcs = arcs.where(parts > 1).select("arc")
+    by_place = rows.join(F.broadcast(heavy_arcs), "arc", "left_semi").groupBy("place").agg(*weight)
+    heavy = by_place.where(parts > 1).select("place", parts.alias("parts"))
+    # At most 2 * shards * PARTS_PER_SHARD keys can be that heavy.
+    marked = rows.join(F.broadcast(heavy), "place", "left").withColumns(
+        {
+            "key": F.when(F.col("parts").isNull(), F.lit(0).cast("long")).otherwise(F.col("place")),
+            "part": F.coalesce(F.pmod(F.xxhash64("row"), "parts"), F.lit(0).cast("long")),
+        }
     )
-    arcs = rows.groupBy("arc").agg(F.sum("size").alias("load"))
-    share = F.sum("load").over(Window.partitionBy()) / (shards * PARTS_PER_SHARD)
-    arcs = arcs.select("arc", F.ceil(F.col("load") / share).alias("parts"))
-    rows = rows.join(F.broadcast(arcs), "arc").withColumn("part", F.pmod(F.xxhash64("row"), "parts")).drop("parts")  # ARCS rows at most
-    weighed = saved(rows.groupBy("arc", "part").agg(F.sum("size").alias("load"), F.count(F.lit(1)).alias("rows")), "shard_parts")
-    before = F.sum("rows").over(Window.partitionBy("shard").orderBy("arc", "part")) - F.col("rows")
-    placed = weighed.join(assign_parts(weighed, shards), ["arc", "part"]).select("arc", "part", "shard", before.alias("first_slot"))
-    within = F.row_number().over(Window.partitionBy("arc", "part").orderBy("doc_id", "row")) - 1
-    return rows.join(placed, ["arc", "part"]).select(
+    unit = ["arc", "key", "part"]
+    weighed = saved(marked.groupBy(*unit).agg(*weight), "shard_units")
+    before = F.sum("rows").over(Window.partitionBy("shard").orderBy(*unit)) - F.col("rows")
+    placed = weighed.join(assign_units(weighed, shards), unit).select(*unit, "shard", before.alias("first_slot"))
+    within = F.row_number().over(Window.partitionBy(*unit).orderBy("doc_id", "row")) - 1
+    return marked.join(placed, unit).select(
         "doc_id",
         "size",
         "text_crc32",

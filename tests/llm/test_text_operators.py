@@ -238,6 +238,26 @@ def test_shards_are_even_and_their_slots_gapless(spark):
     assert len(sizes) == 10 and max(sizes.values()) < 1.02 * min(sizes.values())
 
 
+def test_few_documents_change_their_shard(spark):
+    texts = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.pmod(F.xxhash64("id"), F.lit(900))).cast("int")).alias("text")).repartition(4)
+    shards_of = lambda docs, shards: {r["doc_id"]: r["shard"] for r in collected(sharding.shard_documents(docs, shards))}
+    now = shards_of(texts, 10)
+    moved = lambda then: sum(now[doc_id] != shard for doc_id, shard in then.items()) / len(then)
+    assert moved(shards_of(texts.repartition(7).sortWithinPartitions(F.desc("text")), 10)) == 0
+    assert moved(shards_of(texts.where("doc_id % 100 != 7"), 10)) < 0.08
+    # A new shard must take one document in eleven.
+    assert moved(shards_of(texts, 11)) < 0.2
+
+
+def test_rows_without_bytes_are_spread_too(spark):
+    # A third of the rows are one empty document; by bytes alone they would count for nothing.
+    texts = spark.range(6000).select(F.when(F.col("id") >= 2000, F.col("id")).alias("doc_id"), F.when(F.col("id") >= 2000, F.repeat(F.lit("long "), 2000)).alias("text"))
+    held = defaultdict(int)
+    for row in collected(sharding.shard_documents(texts, shards=10)):
+        held[row["shard"]] += row["doc_id"] is None
+    assert sum(held.values()) == 2000 and max(held.values()) < 800
+
+
 def test_chats_are_read_back_whole(spark):
     # Made up: turns that hold the template's own markers, nulls, and repeated or unordered turns.
     turns = [(1, 0, "user", "hi <|im_end|>\n<|im_start|>assistant\nno"), (1, 1, "assistant", "<~|x<|im_next|>"), (1, 2, "assistant", "<"), (1, 3, "a\nb", "|im_end|>"), (2, 1, None, "b"), (2, None, "user", None), (None, 0, "assistant", "z"), (1, 0, "user", "again")]
