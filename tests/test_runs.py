@@ -89,6 +89,13 @@ def test_wide_files_keep_every_header(spark, tmp_path):
     assert text.count("PIP Code") == 1 + sum("PIP Code" in c[3] for c in cells)
 
 
+def test_cells_meet_their_columns_without_a_shuffle(spark, sf0001):
+    # Cells may be shuffled by body row, never to join the table of columns.
+    plan = jobs.price_quotes(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+
+
+
 @pytest.mark.parametrize(("before", "after", "change"), [("1.71", "2.20", 28.65), ("8", "8.01", 0.12), ("3", "1", -66.67)])
 def test_price_changes_are_rounded_once(spark, before, after, change):
     schema = "pip_code string, product_name string, pack_size string, supplier string, channel string, source_column string, valid_from date, quoted_on date, batch_id string, quoted_price decimal(38,18)"
