@@ -162,6 +162,27 @@ def test_a_repeat_made_of_lines_that_came_before_is_found_whole(spark):
     assert found == {i: set(range(20, 74)) for i in last}
 
 
+def test_a_repeat_is_found_between_documents_with_parts_of_it(spark):
+    """Made up: every seed of a passage stands in earlier and in later documents that have no more of it than a few words or a line."""
+    rng = np.random.default_rng(9)
+    make = lambda n: [f"w{i}" for i in rng.integers(0, 10**6, n)]
+    texts, expected = [], {}
+    while len(expected) < 5:
+        passage = make(50)
+        one, other = make(40) + passage + make(40), make(70) + passage + make(10)
+        hashes, at = repeats.seeds(repeats.hashed_words(" ".join(one)))
+        lines = {int(a) - 40 for h, a in zip(hashes, at) if h >> repeats.UNUSED & 1 and 40 <= a <= 70}
+        if len(lines) > 1:
+            continue
+        parts = [passage[a : a + 20] for a in lines] + [passage[i : i + 4] for i in range(0, 47, 2)]
+        around = [[make(30) + part + make(30) for part in parts] for _ in range(2)]
+        texts += [*around[0], one, *around[1], other]
+        expected[len(texts) - 1] = set(range(70, 120))
+    found = repeated_words(spark, texts)
+    # Words next to a passage may agree by chance, since each is compared by one byte.
+    assert set(found) == set(expected) and all(own <= found[i] and len(found[i] - own) <= 3 for i, own in expected.items())
+
+
 def test_short_repeats_with_a_fifth_changed_are_found(spark):
     """Made up: passages of exactly 50 words, ten of them changed anywhere, the first and last included."""
     rng = np.random.default_rng(4)
