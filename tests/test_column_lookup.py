@@ -51,6 +51,13 @@ def test_columns_match_like_a_join(spark, tables):
         assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
 
 
+def test_quotes_shuffle_cells_once(tables):
+    quotes = q.positive_prices(*tables)
+    assert sorted((r.sheet_id, r.row_no, r.pip_code, r.price) for r in quotes.collect()) == [(1, 1, "A1", 2.5), (1, 2, None, 3.0)]
+    assert [keys for keys in shuffles(quotes) if "row_no" in keys] == ["sheet_id, row_no"]
+    assert "SortMergeJoin" not in quotes._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_rows_of_a_sheet_do_not_meet_in_one_task(tables):
     long = q.unpivot_prices(*tables)
     assert sorted((r.sheet_id, r.row_no, r.header, r.raw) for r in long.collect()) == [(1, 1, "Acme", "2.5"), (1, 2, "Acme", "3"), (2, 1, "Gone", None)]
