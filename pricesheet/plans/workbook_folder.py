@@ -16,7 +16,8 @@ def sheet_contents(headers: DataFrame, cells: DataFrame) -> DataFrame:
     per_row = cells.groupBy("sheet_id", "row_no").agg(F.count(F.lit(1)).alias("n"))
     rows = per_row.groupBy("sheet_id").agg(F.count(F.lit(1)).alias("body_rows"), F.sum("n").alias("cells"))
     unnamed = headers.filter(F.coalesce("header", F.lit("")) == "").select("sheet_id", "col_no")
-    filled = cells.join(unnamed, ["sheet_id", "col_no"]).select("sheet_id", "col_no").distinct()
+    # Cells are reduced to their columns first, so that few rows meet the headers.
+    filled = cells.groupBy("sheet_id", "col_no").agg(F.count(F.lit(1)).alias("n")).join(unnamed, ["sheet_id", "col_no"])
     columns = filled.groupBy("sheet_id").agg(F.count(F.lit(1)).alias("unnamed_columns"))
     return rows.join(columns, "sheet_id", "left")
 

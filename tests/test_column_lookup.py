@@ -62,3 +62,10 @@ def test_long_rows_of_a_sheet_do_not_meet_in_one_task(tables):
     long = q.unpivot_prices(*tables)
     assert sorted((r.sheet_id, r.row_no, r.header, r.raw) for r in long.collect()) == [(1, 1, "Acme", "2.5"), (1, 2, "Acme", "3"), (2, 1, "Gone", None)]
     assert "SortMergeJoin" not in long._jdf.queryExecution().executedPlan().toString()
+
+
+def test_contents_count_columns_before_they_meet_headers(spark, tables):
+    cells, _, _ = tables
+    headers = spark.createDataFrame([(1, 0, "PIP Code"), (1, 1, None), (1, 2, ""), (1, 3, None), (2, 0, "PIP Code")], "sheet_id long, col_no int, header string")
+    found = {r.sheet_id: (r.body_rows, r.cells, r.unnamed_columns) for r in sheet_contents(headers, cells).collect()}
+    assert found == {1: (2, 5, 2), 2: (1, 1, None), 3: (1, 1, None)}
