@@ -69,3 +69,13 @@ def test_contents_count_columns_before_they_meet_headers(spark, tables):
     headers = spark.createDataFrame([(1, 0, "PIP Code"), (1, 1, None), (1, 2, ""), (1, 3, None), (2, 0, "PIP Code")], "sheet_id long, col_no int, header string")
     found = {r.sheet_id: (r.body_rows, r.cells, r.unnamed_columns) for r in sheet_contents(headers, cells).collect()}
     assert found == {1: (2, 5, 2), 2: (1, 1, None), 3: (1, 1, None)}
+
+
+def test_quotes_are_shuffled_once_for_their_ids(spark, no_small_tables):
+    quotes = spark.createDataFrame([(1, 1, "A1", "Acme"), (1, 2, "A1", "Best"), (1, 3, None, "Acme"), (1, 4, "B2", "Acme")], "sheet_id long, row_no long, pip_code string, supplier string")
+    suppliers = spark.createDataFrame([("Acme", 7), ("Best", 8)], "name string, supplier_id long")
+    products = spark.createDataFrame([("A1", 1), ("B2", 2)], "pip_code string, product_id long")
+    items = spark.createDataFrame([(70, 7, 1), (80, 8, 1), (90, None, 1)], "supplier_item_id long, supplier_id long, product_id long")
+    found = warehouse_load.with_item_ids(quotes, suppliers, products, items)
+    assert sorted(tuple(r)[1:2] + tuple(r)[4:] for r in found.collect()) == [(1, 7, 1, 70), (2, 8, 1, 80), (3, 7, None, None), (4, 7, 2, None)]
+    assert not [keys for keys in shuffles(found) if "pair" in keys]
