@@ -195,7 +195,8 @@ def profile_columns(sheet_cells: DataFrame, names: DataFrame, n_samples: int = 3
     is gathered whole.
     """
     v = cell_values(sheet_cells).filter(F.col("value").isNotNull())
-    per_value = v.groupBy("sheet_id", "col_no", "value").agg(
+    # Dealt by value first, so that distinct rows and values are both counted after one shuffle.
+    per_value = v.repartition("sheet_id", "col_no", "value").groupBy("sheet_id", "col_no", "value").agg(
         F.countDistinct("row_no").alias("n"), F.min("row_no").alias("first_row")
     )
     per_value = stored(per_value, "value_counts")

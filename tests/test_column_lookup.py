@@ -71,6 +71,15 @@ def test_contents_count_columns_before_they_meet_headers(spark, tables):
     assert found == {1: (2, 5, 2), 2: (1, 1, None), 3: (1, 1, None)}
 
 
+def test_profiles_shuffle_cells_once(spark, tables, monkeypatch):
+    cells, names, _ = tables
+    plans = []
+    monkeypatch.setattr(audit, "stored", lambda df, name: plans.append(df) or df)
+    profile = audit.profile_columns(cells, names)
+    assert sorted(tuple(r) for r in profile.where("sheet_id = 1").collect()) == [(1, "Acme", 2, 1.0, "2.5; 3"), (1, "Other", 1, 0.0, "x"), (1, "PIP Code", 1, 0.0, "A1")]
+    assert shuffles(plans[0]) == ["sheet_id, col_no, value"]
+
+
 def test_quotes_are_shuffled_once_for_their_ids(spark, no_small_tables):
     quotes = spark.createDataFrame([(1, 1, "A1", "Acme"), (1, 2, "A1", "Best"), (1, 3, None, "Acme"), (1, 4, "B2", "Acme")], "sheet_id long, row_no long, pip_code string, supplier string")
     suppliers = spark.createDataFrame([("Acme", 7), ("Best", 8)], "name string, supplier_id long")
